@@ -33,8 +33,19 @@ NULL_TOKENS = ("", "NULL")
 # quote) or a run of anything but commas.  Lines get a leading comma first so
 # every field, the first and empty ones included, is one non-empty match.
 FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+
+
+# Malformed lines kept aside with their location and the reason.
+QUARANTINE = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
 def header_line(schema: T.StructType = TRANSACTIONS) -> str:
@@ -51,7 +62,7 @@ def _path_part(root: str) -> str:
     return root
 
 
-def _relative_path(path: Column, root: str) -> Column:
+def relative_path(path: Column, root: str) -> Column:
     """Path of a listed file below ``root``, decoded from its URI form."""
     marker = _path_part(root).rstrip("/") + "/"
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -82,7 +93,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = splits.withColumn("__offset", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)))
     lines = raw.join(splits.select("__path", "__block", "__first_id", "__offset"), ["__path", "__block"])
     return lines.select(
-        _relative_path(F.col("__path"), folder).alias("file_name"),
+        relative_path(F.col("__path"), folder).alias("file_name"),
         (F.col("__id") - F.col("__first_id") + F.col("__offset") + 1).alias("line_no"),
         "line",
     )

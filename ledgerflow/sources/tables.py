@@ -80,3 +80,14 @@ def write_unless_empty(table, df: DataFrame, mode: str) -> WriteResult:
     else:
         table.append(df)
     return WriteResult(rows=df.count(), skipped=False, mode=mode)
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return the written rows.
+
+    Cuts the lineage: later actions (an emptiness check, a write, a count)
+    read these files instead of recomputing the plan, and a lost executor
+    costs a re-read rather than a recompute.
+    """
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
