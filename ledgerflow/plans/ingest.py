@@ -1,6 +1,6 @@
 """Ingestion of landed CSV files into the transactions table.
 
-The reference loads one CSV with an inferred schema and a row cap.  Here
+A landed CSV is often loaded with an inferred schema and a row cap.  Here
 every file of a folder is parsed with the declared schema; malformed lines
 are kept out of the table (and can go to a quarantine table), and the cap is
 optional.  Errors are raised as they are, never swallowed.

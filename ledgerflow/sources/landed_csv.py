@@ -189,7 +189,7 @@ def read_transactions_csv(spark: SparkSession, folder: str, schema: T.StructType
 
 
 def infer_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's own CSV reader with a header and type inference, as the reference loads files."""
+    """Spark's own CSV reader with a header and type inference (types depend on the data)."""
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
