@@ -8,6 +8,7 @@ optional.  Errors are raised as they are, never swallowed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from ledgerflow.storage import new_work_dir
 
 DEFAULT_LIMIT_ROWS = 100_000
 
+log = logging.getLogger("ledgerflow.ingest")
+
 
 def transactions_table(path: str) -> ParquetTable:
     return ParquetTable(path, TRANSACTIONS)
@@ -36,7 +39,7 @@ def cap_rows(df: DataFrame, limit_rows: int | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class IngestResult:
-    lines_quarantined: int | None
+    quarantined_per_reason: dict | None
 
 
 def ingest_csv(
@@ -60,11 +63,12 @@ def ingest_csv(
         table.append(rows)
     else:
         raise ValueError(f"unknown ingest mode {mode!r}")
-    quarantined = None
+    per_reason = None
     if quarantine is not None:
         quarantine.append(parsed.quarantine)
-        quarantined = quarantine.read(spark).count()
-    return IngestResult(lines_quarantined=quarantined)
+        per_reason = {r["reason"]: r["lines"] for r in quarantine_counts(quarantine.read(spark)).collect()}
+        log.info("quarantined lines per reason: %s", per_reason)
+    return IngestResult(quarantined_per_reason=per_reason)
 
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
@@ -72,22 +76,30 @@ def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def _same_row(left: str, right: str):
+    cond = None
+    for c in TRANSACTION_COLUMNS:
+        eq = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
 def append_new_rows(spark: SparkSession, table, new_rows: DataFrame) -> None:
     """Append each distinct new row once, unless an equal row is already stored.
 
-    Equality covers all columns with NULL equal to NULL and NaN equal to NaN:
-    the new rows are deduplicated and anti-joined to the table on a
-    NULL-safe key.  Both sides are shuffled on the same key, so the join
-    is a sort-merge join that scales with the table; the new rows are first
-    staged so the table is not read while it is written.
+    Equality covers all columns with NULL equal to NULL and NaN equal to NaN.
+    Only stored rows equal to some new row can block an append, so they are
+    found first with a semi join whose build side is the de-duplicated new
+    rows: when the new rows are small, AQE broadcasts them and the stored
+    table is filtered where it is read instead of being shuffled whole.  The
+    anti join then runs between the new rows and those few matches.  The
+    result is staged before the append so the table is not read while it
+    is written.
     """
-    existing = table.read(spark).select(*TRANSACTION_COLUMNS)
+    existing = table.read(spark).select(*TRANSACTION_COLUMNS).alias("old")
     distinct_new = new_rows.select(*TRANSACTION_COLUMNS).dropDuplicates()
-    cond = None
-    for c in TRANSACTION_COLUMNS:
-        eq = distinct_new[c].eqNullSafe(existing[c])
-        cond = eq if cond is None else cond & eq
-    fresh = distinct_new.join(existing, cond, "left_anti")
+    matches = existing.join(distinct_new.alias("new"), _same_row("old", "new"), "left_semi")
+    fresh = distinct_new.alias("n").join(matches.alias("m"), _same_row("n", "m"), "left_anti")
     staged = new_work_dir(spark, "new-rows")
     fresh.write.parquet(staged)
     table.append(spark.read.schema(TRANSACTIONS).parquet(staged))

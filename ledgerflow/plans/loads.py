@@ -16,6 +16,7 @@ the write and the commit replays the batch (at-least-once), which
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,8 @@ class IncrementalLoad:
     ``prepare`` reads the mark and pins ``hi``; ``write`` stages the window's
     statistics and appends them; ``commit`` appends the new mark.  ``run``
     does all three in order.  The mark only moves after a completed write
-    or skip.
+    or skip.  ``hi_query`` computes ``hi`` another way than a MAX over the
+    source, e.g. from Parquet footers (``parquet_column_max``).
     """
 
     spark: SparkSession
@@ -143,10 +145,11 @@ class IncrementalLoad:
     hi: object = None
     summary: dict | None = None
     write_result: WriteResult | None = None
+    hi_query: Callable[[], object] | None = None
 
     def prepare(self) -> "IncrementalLoad":
         self.lo = self.marks.current_value(self.spark, self.mark_name)
-        self.hi = _max_of(self.source, self.expression)
+        self.hi = self.hi_query() if self.hi_query else _max_of(self.source, self.expression)
         return self
 
     def window(self) -> DataFrame:
@@ -207,9 +210,12 @@ def incremental_load(
     mark_name: str = DEFAULT_MARK,
     expression: str = "step",
     task_id: str | None = None,
+    hi_query: Callable[[], object] | None = None,
 ) -> LoadResult:
     """Append statistics of the rows above the current mark, then advance the mark."""
-    return IncrementalLoad(spark, source, target, marks, mark_name, expression, task_id).run()
+    return IncrementalLoad(
+        spark, source, target, marks, mark_name, expression, task_id, hi_query=hi_query
+    ).run()
 
 
 # Statistics rows tagged with the run that wrote them, for replay-safe reading.

@@ -7,6 +7,7 @@ so callers materialize such results first (see ``ledgerflow.plans.loads``).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger("ledgerflow.tables")
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data folder that holds ``<name>.parquet`` per table."""
@@ -74,6 +77,7 @@ def write_unless_empty(table, df: DataFrame, mode: str) -> WriteResult:
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
     if df.isEmpty():
+        log.info("no rows to %s: write skipped, target left as it was", mode)
         return WriteResult(rows=0, skipped=True, mode=mode)
     if mode == "replace":
         table.replace(df)
@@ -91,3 +95,33 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_V1_SOURCES = "spark.sql.sources.useV1SourceList"
+_AGG_PUSHDOWN = "spark.sql.parquet.aggregatePushdown"
+
+
+def parquet_column_max(spark: SparkSession, path: str, column: str):
+    """Maximum of ``column`` over a Parquet table, answered from file footers.
+
+    Reading through the DataSource V2 Parquet scan with aggregate pushdown
+    turns ``MAX`` into a read of each file's column statistics, so pinning a
+    load's upper bound costs one footer read per file instead of a column
+    scan of the whole table.  Files written without statistics make Spark
+    refuse the pushdown; the plain scan answers then.
+    """
+    from pyspark.sql import functions as F
+
+    saved = {key: spark.conf.get(key) for key in (_V1_SOURCES, _AGG_PUSHDOWN)}
+    v1 = [s for s in saved[_V1_SOURCES].split(",") if s.strip().lower() != "parquet"]
+    try:
+        spark.conf.set(_V1_SOURCES, ",".join(v1))
+        spark.conf.set(_AGG_PUSHDOWN, "true")
+        return spark.read.parquet(path).agg(F.max(column)).collect()[0][0]
+    except Exception:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+        return spark.read.parquet(path).agg(F.max(column)).collect()[0][0]
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)

@@ -64,3 +64,22 @@ def test_full_load_reads_the_source_once(spark, sf001, scratch_dir):
         L.per_type_load_counts = original
     assert len(calls) == 1
     assert result.groups == target.read(spark).count()
+
+
+def test_footer_max_matches_a_scan_and_restores_settings(spark, sf001):
+    from ledgerflow.sources.tables import parquet_column_max
+
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    path = os.path.join(sf001, "money_txns.parquet")
+    assert parquet_column_max(spark, path, "step") == spark.read.parquet(path).agg({"step": "max"}).collect()[0][0]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+
+
+def test_scale_settings_grow_with_the_input():
+    from ledgerflow.session import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024)
+    huge = scale_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
