@@ -101,7 +101,7 @@ def full_load(
     counts = stage_load_counts(spark, source, "full-load")
     summary = _summary(counts)
     batch = stats_from_load_counts(counts)
-    write = write_unless_empty(target, batch, "replace")
+    write = write_unless_empty(target, batch, "replace", rows=summary["groups"])
     mark = None
     if sync_mark:
         if marks is None:
@@ -161,7 +161,9 @@ class IncrementalLoad:
     def write(self) -> WriteResult:
         counts = stage_load_counts(self.spark, self.window(), "incremental-load")
         self.summary = _summary(counts)
-        self.write_result = write_unless_empty(self.target, self.batch_rows(counts), "append")
+        self.write_result = write_unless_empty(
+            self.target, self.batch_rows(counts), "append", rows=self.summary["groups"]
+        )
         return self.write_result
 
     def new_mark(self):

@@ -67,23 +67,26 @@ class ParquetTable:
         self._writer(df, "append").parquet(self.path)
 
 
-def write_unless_empty(table, df: DataFrame, mode: str) -> WriteResult:
+def write_unless_empty(table, df: DataFrame, mode: str, rows: int | None = None) -> WriteResult:
     """Write ``df`` in ``replace`` or ``append`` mode, or skip when it has no rows.
 
     ``df`` should be materialized (a written staging table) so the emptiness
-    check and the write read the same rows.  A skipped write leaves the
-    target exactly as it was, in both modes.
+    check and the write read the same rows.  ``rows``, when the caller
+    already knows it, saves the count.  A skipped write leaves the target
+    exactly as it was, in both modes.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    if df.isEmpty():
+    if rows is None:
+        rows = 0 if df.isEmpty() else df.count()
+    if rows == 0:
         log.info("no rows to %s: write skipped, target left as it was", mode)
         return WriteResult(rows=0, skipped=True, mode=mode)
     if mode == "replace":
         table.replace(df)
     else:
         table.append(df)
-    return WriteResult(rows=df.count(), skipped=False, mode=mode)
+    return WriteResult(rows=rows, skipped=False, mode=mode)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
