@@ -1,9 +1,9 @@
 """Compare a Spark DataFrame with a DuckDB query as multisets of rows.
 
 DuckDB reads the same Parquet files, each registered as a view named after
-its table.  Rows are normalized (NaN to a marker, floats to 9 significant
-digits, lists to tuples) and compared as sorted lists, so order never
-matters and NaN equals NaN.
+its table.  Rows are normalized (NaN to a marker, -0.0 to 0.0, lists to
+tuples) and compared as multisets with exact float equality, so order
+never matters and NaN equals NaN.
 """
 
 from __future__ import annotations
@@ -31,9 +31,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        if value == 0:
-            return 0.0
-        return float(f"{value:.9g}")
+        return 0.0 if value == 0 else value
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
