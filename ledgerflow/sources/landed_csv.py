@@ -69,29 +69,41 @@ def relative_path(path: Column, root: str) -> Column:
     return F.substring_index(decoded, marker, -1)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``: file_name, line_no, line.
+def line_source_columns() -> list[Column]:
+    """Columns a text scan must carry so its lines can be numbered later."""
+    return [
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("__path"),
+        F.col("_metadata.file_block_start").alias("__block"),
+    ]
 
-    ``file_name`` is the file's path relative to ``folder``; ``line`` is the
-    text without its ``\\n``.
-    """
-    raw = (
+
+def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of every file under ``folder`` (split on ``\\n`` only) with their split."""
+    return (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("__path"),
-            F.col("_metadata.file_block_start").alias("__block"),
-            F.monotonically_increasing_id().alias("__id"),
-        )
+        .select(*line_source_columns())
     )
-    splits = raw.groupBy("__path", "__block").agg(
+
+
+def number_lines(raw: DataFrame, folder: str) -> DataFrame:
+    """file_name, line_no, line for raw lines read straight from a text scan.
+
+    ``raw`` must come from the scan without a shuffle in between, so each
+    partition still reads its splits in file order.  The row id is taken
+    once; the per-split table (first id, line count, lines of earlier splits
+    of the same file) is one row per split and is joined back, broadcast by
+    adaptive execution when small.
+    """
+    numbered = raw.withColumn("__id", F.monotonically_increasing_id())
+    splits = numbered.groupBy("__path", "__block").agg(
         F.min("__id").alias("__first_id"), F.count(F.lit(1)).alias("__lines")
     )
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__offset", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)))
-    lines = raw.join(splits.select("__path", "__block", "__first_id", "__offset"), ["__path", "__block"])
+    lines = numbered.join(splits.select("__path", "__block", "__first_id", "__offset"), ["__path", "__block"])
     return lines.select(
         relative_path(F.col("__path"), folder).alias("file_name"),
         (F.col("__id") - F.col("__first_id") + F.col("__offset") + 1).alias("line_no"),
@@ -99,6 +111,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder``: file_name, line_no, line.
+
+    ``file_name`` is the file's path relative to ``folder``; ``line`` is the
+    text without its ``\\n``.  Large files are split across tasks like any
+    text scan; nothing gathers a file in one task.
+    """
+    return number_lines(text_lines(spark, folder), folder)
+
+
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
     return F.regexp_replace(F.regexp_replace(line, r"\r$", ""), "^\ufeff", "")

@@ -17,7 +17,6 @@ way: a replayed micro-batch overwrites what its first attempt wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import measures as M
@@ -25,7 +24,7 @@ from ledgerflow.functions import rules as R
 from ledgerflow.operators.quality import rejected_rows
 from ledgerflow.operators.stats import fraud_stats
 from ledgerflow.schema import TRANSACTIONS
-from ledgerflow.sources.landed_csv import relative_path, parse_lines
+from ledgerflow.sources.landed_csv import ParsedCsv, line_source_columns, number_lines, parse_lines
 from ledgerflow.sources.tables import ParquetTable
 
 
@@ -99,20 +98,16 @@ def run_stats_per_trigger(
 
 
 def landed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of landed files as they arrive: file_name, line_no, line.
+    """Raw lines of landed files as they arrive, with the split each was read from.
 
-    Each file is read whole and split on ``\\n`` so its line numbers are
-    exact; landed files are bounded in size, and ``maxFilesPerTrigger``
-    bounds a micro-batch.
+    Lines are numbered per micro-batch by ``number_lines``: a file arrives
+    whole in one micro-batch, and its splits are read by separate tasks
+    like any text scan, so no file is gathered in one task.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(
-        relative_path(F.col("_metadata.file_path"), folder).alias("file_name"), "value"
-    )
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return reader.load(folder).select(*line_source_columns())
 
 
 def run_csv_quality_stream(
@@ -129,15 +124,15 @@ def run_csv_quality_stream(
     """Parse arriving landed files into valid rows, quarantined lines and rejected rows."""
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        classified = parse_lines(number_lines(batch, folder)).classified.persist()
         try:
-            parsed = parse_lines(batch)
+            parsed = ParsedCsv(classified, TRANSACTIONS)
             rows = parsed.rows
             rows.where(R.gate()).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
             rejected_rows(rows).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
             parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     writer = (
         landed_line_stream(spark, folder, max_files_per_trigger)
