@@ -76,6 +76,21 @@ def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def quarantine_csv(spark: SparkSession, folder: str, quarantine: ParquetTable) -> dict[str, int]:
+    """Append the malformed lines of every landed file to ``quarantine``; returns lines per reason.
+
+    The counts are taken from the lines just written, so a re-run that
+    appends the same lines again reports only its own lines.
+    """
+    staged = new_work_dir(spark, "quarantine-batch")
+    read_transactions_csv(spark, folder).quarantine.write.parquet(staged)
+    batch = spark.read.schema(quarantine.schema).parquet(staged)
+    quarantine.append(batch)
+    per_reason = {r["reason"]: r["lines"] for r in quarantine_counts(batch).collect()}
+    log.info("quarantined lines per reason: %s", per_reason)
+    return per_reason
+
+
 def _same_row(left: str, right: str):
     cond = None
     for c in TRANSACTION_COLUMNS:

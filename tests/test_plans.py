@@ -83,3 +83,17 @@ def test_scale_settings_grow_with_the_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 8
     assert int(huge["spark.sql.shuffle.partitions"]) == 409600
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_day_partitioned_table_prunes_to_one_day(spark, sf001):
+    from pyspark.sql import functions as F
+
+    table = RP.daily_partitioned_write(spark, sf001)
+    one_day = table.where(F.col("transaction_day") == 3)
+    plan = _plan(one_day)
+    assert "PartitionFilters: [isnotnull(transaction_day" in plan and "(transaction_day" in plan
+    enriched = RP.enriched_transactions(spark, sf001).where(F.col("transaction_day") == 3)
+    from ledgerflow.testing.compare import spark_rows
+
+    assert spark_rows(one_day) == spark_rows(enriched)
+    assert table.columns == RP.enriched_transactions(spark, sf001).columns
