@@ -179,3 +179,42 @@ def reconcile_increments(batches: DataFrame, full: DataFrame) -> DataFrame:
     return out.withColumn(
         "agree", (F.col("rows_outside") == 0) & (F.col("frauds_increments") == F.col("frauds_full"))
     )
+
+
+def flag_rule_quality(df: DataFrame, keys: Sequence[str] = ("type",)) -> DataFrame:
+    """How well the rule flag ``isFlaggedFraud`` finds labelled fraud, per group of valid rows.
+
+    rows, frauds, flagged and flagged_frauds are counts; flag_precision is
+    the share of flagged rows that are fraud and flag_recall the share of
+    frauds that are flagged, as percentages with two places (NULL when the
+    denominator is 0).  One partial + final aggregate.
+    """
+    valid = quality_gate(df)
+    counts = valid.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("isFraud") == 1).alias("frauds"),
+        F.count_if(F.col("isFlaggedFraud") == 1).alias("flagged"),
+        F.count_if((F.col("isFraud") == 1) & (F.col("isFlaggedFraud") == 1)).alias("flagged_frauds"),
+    )
+    return counts.select(
+        *keys,
+        "rows",
+        "frauds",
+        "flagged",
+        "flagged_frauds",
+        F.when(F.col("flagged") > 0, M.percentage(F.col("flagged_frauds"), F.col("flagged"))).alias("flag_precision"),
+        F.when(F.col("frauds") > 0, M.percentage(F.col("flagged_frauds"), F.col("frauds"))).alias("flag_recall"),
+    )
+
+
+def merchant_daily_volume(df: DataFrame) -> DataFrame:
+    """Per merchant recipient (``M`` prefix) and day: valid rows and their total amount.
+
+    Grouping by (recipient, day) is decomposable, so the busiest merchant is
+    pre-aggregated in every task before the shuffle.
+    """
+    valid = add_derived_columns(quality_gate(df)).where(F.col("nameDest").startswith("M"))
+    return valid.groupBy("nameDest", "transaction_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.round(F.sum("amount"), 2).alias("total_amount"),
+    )

@@ -308,6 +308,35 @@ STAGE_COUNTS_SQL = (
 )
 
 
+def flag_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the rule flag against the fraud label, per type."""
+    return S.flag_rule_quality(transactions(spark, data_dir))
+
+
+FLAG_RULE_QUALITY_SQL = f"""
+SELECT type, rows, frauds, flagged, flagged_frauds,
+       CASE WHEN flagged > 0 THEN {ROUND2('flagged_frauds / flagged * 100')} END AS flag_precision,
+       CASE WHEN frauds > 0 THEN {ROUND2('flagged_frauds / frauds * 100')} END AS flag_recall
+FROM (
+  SELECT type, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS frauds,
+         count(*) FILTER (WHERE isFlaggedFraud = 1) AS flagged,
+         count(*) FILTER (WHERE isFraud = 1 AND isFlaggedFraud = 1) AS flagged_frauds
+  FROM money_txns WHERE {GATE_SQL} GROUP BY type
+)
+"""
+
+
+def merchant_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows and total amount per merchant recipient and day."""
+    return S.merchant_daily_volume(transactions(spark, data_dir))
+
+
+MERCHANT_DAILY_VOLUME_SQL = (
+    f"SELECT nameDest, {DAY_SQL} AS transaction_day, count(*) AS rows, {ROUND2('sum(amount)')} AS total_amount "
+    f"FROM money_txns WHERE {GATE_SQL} AND starts_with(nameDest, 'M') GROUP BY 1, 2"
+)
+
+
 def stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appended statistics batches rolled up to one row per type."""
     return S.rollup_stats(read_table(spark, data_dir, "fraud_stats_appends"))
