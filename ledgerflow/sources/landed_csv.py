@@ -1,12 +1,15 @@
 """Landed CSV files of transactions: lines with their location, parsing, quarantine.
 
 The files are read as text split on ``\\n`` only, so a trailing carriage
-return stays visible and is removed per line.  Each line keeps its file and
-1-based line number without collecting anything: a file split is read by
-one task in order, so the line index inside a split is the row id minus the
-split's first row id, and the split's offset in its file is the running sum
-of the line counts of the earlier splits of that file.  Only that per-split
-table (one row per file split) is shuffled and joined back.
+return stays visible and is removed per line.  Well-formed lines become
+typed rows in a single map-only pass: no shuffle, no join.
+
+Line numbers are needed only for the lines put aside.  A file split is read
+by one task in order, so a line's index inside its split is its row id
+minus the split's first row id, and the split's offset in its file is the
+running sum of the line counts of the earlier splits of that file.  That
+per-split table has one row per file split; only the quarantined lines are
+joined to it, so no large table is shuffled to number lines.
 
 Parsing follows these rules: a leading byte-order mark and a trailing
 carriage return are dropped; empty lines and lines equal to the header are
@@ -88,29 +91,39 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame, folder: str) -> DataFrame:
-    """file_name, line_no, line for raw lines read straight from a text scan.
+def with_row_ids(raw: DataFrame) -> DataFrame:
+    """Add ``__id`` to lines read straight from a text scan (no shuffle in between)."""
+    return raw.withColumn("__id", F.monotonically_increasing_id())
 
-    ``raw`` must come from the scan without a shuffle in between, so each
-    partition still reads its splits in file order.  The row id is taken
-    once; the per-split table (first id, line count, lines of earlier splits
-    of the same file) is one row per split and is joined back, broadcast by
-    adaptive execution when small.
-    """
-    numbered = raw.withColumn("__id", F.monotonically_increasing_id())
+
+def split_offsets(numbered: DataFrame) -> DataFrame:
+    """One row per file split: its first row id and the lines of earlier splits of its file."""
     splits = numbered.groupBy("__path", "__block").agg(
         F.min("__id").alias("__first_id"), F.count(F.lit(1)).alias("__lines")
     )
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("__offset", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)))
-    lines = numbered.join(splits.select("__path", "__block", "__first_id", "__offset"), ["__path", "__block"])
-    return lines.select(
-        relative_path(F.col("__path"), folder).alias("file_name"),
-        (F.col("__id") - F.col("__first_id") + F.col("__offset") + 1).alias("line_no"),
-        "line",
+    return splits.select(
+        "__path", "__block", "__first_id", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__offset")
+    )
+
+
+def locate(numbered: DataFrame, offsets: DataFrame, folder: str) -> DataFrame:
+    """``numbered`` rows with ``file_name`` (relative to ``folder``) and 1-based ``line_no``."""
+    joined = numbered.join(offsets, ["__path", "__block"])
+    return joined.withColumns(
+        {
+            "file_name": relative_path(F.col("__path"), folder),
+            "line_no": F.col("__id") - F.col("__first_id") + F.col("__offset") + 1,
+        }
     )
 
 
+def number_lines(raw: DataFrame, folder: str) -> DataFrame:
+    """file_name, line_no, line for every raw line of a text scan."""
+    numbered = with_row_ids(raw)
+    return locate(numbered, split_offsets(numbered), folder).select("file_name", "line_no", "line")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``: file_name, line_no, line.
 
@@ -157,31 +170,36 @@ def _parse_cell(cell: Column, data_type: T.DataType) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """Rows of well-formed lines, and the malformed lines with a reason."""
+    """Landed lines classified into typed rows and malformed lines with a reason."""
 
     classified: DataFrame
+    offsets: DataFrame
+    folder: str
     schema: T.StructType
 
     @property
     def rows(self) -> DataFrame:
+        """Typed rows of the well-formed lines, repeats kept."""
         return self.classified.where(F.col("reason").isNull()).select("row.*")
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
+        """Malformed lines with file_name, line_no, line (carriage return removed) and reason."""
+        bad = self.classified.where(F.col("reason").isNotNull())
+        return locate(bad, self.offsets, self.folder).select(
+            "file_name", "line_no", F.regexp_replace(F.col("line"), r"\r$", "").alias("line"), "reason"
         )
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType = TRANSACTIONS) -> ParsedCsv:
-    """Classify landed lines: a typed ``row`` when well-formed, else a ``reason``.
+def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS) -> DataFrame:
+    """Keep the split columns and add ``reason`` (NULL when well-formed) and a typed ``row``.
 
-    ``lines`` has file_name, line_no and line.  Empty and header lines are
-    dropped.  ``reason`` is ``field_count`` when the field count is wrong,
-    else ``bad_value`` when some cell does not parse as its column's type.
+    Empty and header lines are dropped.  ``reason`` is ``field_count`` when
+    the field count is wrong, else ``bad_value`` when some cell does not
+    parse as its column's type.
     """
     text = clean_line(F.col("line"))
-    kept = lines.withColumn("__text", text).where(
+    kept = numbered.withColumn("__text", text).where(
         (F.col("__text") != "") & (F.col("__text") != header_line(schema))
     )
     kept = kept.withColumn("__fields", split_fields(F.col("__text")))
@@ -195,19 +213,19 @@ def parse_lines(lines: DataFrame, schema: T.StructType = TRANSACTIONS) -> Parsed
         all_ok = all_ok & ok
     width_ok = F.size("__fields") == len(schema.fields)
     reason = F.when(~width_ok, F.lit("field_count")).when(~all_ok, F.lit("bad_value"))
-    classified = kept.select(
-        "file_name",
-        "line_no",
-        F.regexp_replace(F.col("line"), r"\r$", "").alias("line"),
-        reason.alias("reason"),
-        F.struct(*typed).alias("row"),
+    return kept.select(
+        "__path", "__block", "__id", "line", reason.alias("reason"), F.struct(*typed).alias("row")
     )
-    return ParsedCsv(classified, schema)
+
+
+def parse_numbered(numbered: DataFrame, folder: str, schema: T.StructType = TRANSACTIONS) -> ParsedCsv:
+    """Parse lines that carry ``__path``, ``__block`` and ``__id`` (see ``with_row_ids``)."""
+    return ParsedCsv(classify(numbered, schema), split_offsets(numbered), folder, schema)
 
 
 def read_transactions_csv(spark: SparkSession, folder: str, schema: T.StructType = TRANSACTIONS) -> ParsedCsv:
     """Parse every landed file under ``folder`` with the declared schema."""
-    return parse_lines(read_lines(spark, folder), schema)
+    return parse_numbered(with_row_ids(text_lines(spark, folder)), folder, schema)
 
 
 def infer_csv(spark: SparkSession, folder: str) -> DataFrame:

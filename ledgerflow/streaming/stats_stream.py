@@ -24,7 +24,7 @@ from ledgerflow.functions import rules as R
 from ledgerflow.operators.quality import rejected_rows
 from ledgerflow.operators.stats import fraud_stats
 from ledgerflow.schema import TRANSACTIONS
-from ledgerflow.sources.landed_csv import ParsedCsv, line_source_columns, number_lines, parse_lines
+from ledgerflow.sources.landed_csv import line_source_columns, parse_numbered, with_row_ids
 from ledgerflow.sources.tables import ParquetTable
 
 
@@ -100,9 +100,10 @@ def run_stats_per_trigger(
 def landed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw lines of landed files as they arrive, with the split each was read from.
 
-    Lines are numbered per micro-batch by ``number_lines``: a file arrives
-    whole in one micro-batch, and its splits are read by separate tasks
-    like any text scan, so no file is gathered in one task.
+    Quarantined lines are numbered per micro-batch from the split they were
+    read from: a file arrives whole in one micro-batch, and its splits are
+    read by separate tasks like any text scan, so no file is gathered in
+    one task.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -124,15 +125,15 @@ def run_csv_quality_stream(
     """Parse arriving landed files into valid rows, quarantined lines and rejected rows."""
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = parse_lines(number_lines(batch, folder)).classified.persist()
+        numbered = with_row_ids(batch).persist()
         try:
-            parsed = ParsedCsv(classified, TRANSACTIONS)
+            parsed = parse_numbered(numbered, folder)
             rows = parsed.rows
             rows.where(R.gate()).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
             rejected_rows(rows).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
             parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
-            classified.unpersist()
+            numbered.unpersist()
 
     writer = (
         landed_line_stream(spark, folder, max_files_per_trigger)
