@@ -98,11 +98,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     runs = RH.RunLog(args.runs).read(spark)
     if args.command == "history":
-        rows = RH.latest_states(runs).collect()
+        records = RH.latest_states(runs)
     else:
         wanted = spark.createDataFrame([(t,) for t in args.task_ids], "task_id string")
-        rows = RH.run_status(runs, wanted).collect()
-    for r in rows:
+        records = RH.run_status(runs, wanted)
+    for r in records.toLocalIterator():
         print(json.dumps(r.asDict()))
     return 0
 

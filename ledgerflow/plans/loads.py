@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ledgerflow.operators.stats import per_type_load_counts, stage_counts, stats_from_load_counts
 from ledgerflow.schema import FRAUD_STATS, STATS_COLUMNS
 from ledgerflow.sources.tables import ParquetTable, WriteResult, write_unless_empty
-from ledgerflow.state.marks import MarkStore, type_name_of
+from ledgerflow.state.marks import MarkStore, parse_value, type_name_of
 from ledgerflow.storage import new_work_dir
 
 DEFAULT_MARK = "money_txns_step_mark"
@@ -123,6 +123,10 @@ def _max_of(source: DataFrame, expression: str):
     return source.agg(F.max(F.expr(expression))).collect()[0][0]
 
 
+class ConcurrentLoadError(RuntimeError):
+    """Another run committed the same mark while this load ran."""
+
+
 @dataclass
 class IncrementalLoad:
     """One incremental run, split into its steps so each can be observed.
@@ -131,7 +135,9 @@ class IncrementalLoad:
     statistics and appends them; ``commit`` appends the new mark.  ``run``
     does all three in order.  The mark only moves after a completed write
     or skip.  ``hi_query`` computes ``hi`` another way than a MAX over the
-    source, e.g. from Parquet footers (``parquet_column_max``).
+    source, e.g. from Parquet footers (``parquet_column_max``).  One writer
+    per mark name is expected; a commit that finds the mark moved since
+    ``prepare`` raises ``ConcurrentLoadError`` instead of appending.
     """
 
     spark: SparkSession
@@ -147,8 +153,12 @@ class IncrementalLoad:
     write_result: WriteResult | None = None
     hi_query: Callable[[], object] | None = None
 
+    base_seq: int | None = None
+
     def prepare(self) -> "IncrementalLoad":
-        self.lo = self.marks.current_value(self.spark, self.mark_name)
+        current = self.marks.current_row(self.spark, self.mark_name)
+        self.base_seq = None if current is None else current["seq"]
+        self.lo = None if current is None else parse_value(current["value"], current["value_type"])
         self.hi = self.hi_query() if self.hi_query else _max_of(self.source, self.expression)
         return self
 
@@ -176,6 +186,12 @@ class IncrementalLoad:
     def commit(self) -> dict | None:
         if self.write_result is None:
             raise RuntimeError("commit before write: the mark only moves after the write")
+        current = self.marks.current_row(self.spark, self.mark_name)
+        seen = None if current is None else current["seq"]
+        if seen != self.base_seq:
+            raise ConcurrentLoadError(
+                f"mark {self.mark_name!r} moved from seq {self.base_seq} to {seen} during this load"
+            )
         value = self.new_mark()
         if value is None:
             return None

@@ -75,12 +75,15 @@ class MarkStore:
     def current(self, spark: SparkSession) -> DataFrame:
         return current_marks(self.read(spark))
 
+    def current_row(self, spark: SparkSession, name: str) -> dict | None:
+        """The current commit of ``name`` as a dict, or None when there is none."""
+        rows = self.current(spark).where(F.col("name") == name).collect()
+        return rows[0].asDict() if rows else None
+
     def current_value(self, spark: SparkSession, name: str):
         """The typed value of the current mark of ``name``, or None when there is none."""
-        rows = self.current(spark).where(F.col("name") == name).select("value", "value_type").collect()
-        if not rows:
-            return None
-        return parse_value(rows[0]["value"], rows[0]["value_type"])
+        row = self.current_row(spark, name)
+        return None if row is None else parse_value(row["value"], row["value_type"])
 
     def next_seq(self, spark: SparkSession) -> int:
         top = self.read(spark).agg(F.max("seq")).collect()[0][0]

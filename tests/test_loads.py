@@ -215,3 +215,14 @@ def test_tracked_run_records_every_state_and_failures(spark, scratch_dir):
     assert done.execution_time_sec >= 0 and "T" in done.finished_at and done.error is None
     failed = [r for r in rows if r.status == "failed"][0]
     assert failed.error == "source unreachable" and failed.finished_at is None
+
+
+def test_a_second_writer_of_the_same_mark_cannot_commit(spark, state):
+    target, marks = state
+    source = txns(spark, [valid(1), valid(2)])
+    slow = L.IncrementalLoad(spark, source, target, marks, task_id="slow").prepare()
+    L.incremental_load(spark, source, target, marks, task_id="fast")
+    slow.write()
+    with pytest.raises(L.ConcurrentLoadError):
+        slow.commit()
+    assert [r.task_id for r in marks.read(spark).collect()] == ["fast"]
