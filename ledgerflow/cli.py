@@ -1,6 +1,6 @@
 """Command-line jobs: ingest landed CSV files, run full or incremental loads, read run history.
 
-Run with ``spark-submit -m``-style invocation, e.g.::
+Run with ``python -m ledgerflow`` or through spark-submit, e.g.::
 
     spark-submit --py-files ledgerflow.zip -m ledgerflow.cli full \\
         --source /warehouse/money_txns --target /warehouse/fraud_stats \\
