@@ -2,7 +2,7 @@
 
 Run with ``python -m ledgerflow`` or through spark-submit, e.g.::
 
-    spark-submit --py-files ledgerflow.zip -m ledgerflow.cli full \\
+    spark-submit --py-files ledgerflow.zip ledgerflow/__main__.py full \\
         --source /warehouse/money_txns --target /warehouse/fraud_stats \\
         --marks /warehouse/hwm_marks --runs /warehouse/run_states
 
