@@ -87,13 +87,14 @@ class RunLog:
 def run_tracked(spark: SparkSession, log: RunLog, task_id: str, kind: str, job: Callable[[], object]):
     """Run ``job`` as run ``task_id`` and record each state change in ``log``.
 
-    The job's Spark work is tagged with the run id, so it can be found and
-    cancelled as one job group.  A failure is recorded with its message and
-    raised again; the job itself leaves its target and mark untouched then.
+    The job's Spark work carries the run id as a session tag, so
+    ``spark.interruptTag(task_id)`` cancels the run.  A failure is recorded
+    with its message and raised again; the job itself leaves its target and
+    mark untouched then.
     """
     log.record(spark, task_id, 1, "pending", kind)
     log.record(spark, task_id, 2, "running", kind)
-    spark.sparkContext.setJobGroup(task_id, f"{kind} load", interruptOnCancel=True)
+    spark.addTag(task_id)
     started = time.monotonic()
     try:
         result = job()
@@ -101,7 +102,7 @@ def run_tracked(spark: SparkSession, log: RunLog, task_id: str, kind: str, job:
         log.record(spark, task_id, 3, "failed", kind, error=str(exc))
         raise
     finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.removeTag(task_id)
     duration = round(max(time.monotonic() - started, 0.0), 2)
     finished = datetime.now().isoformat()
     log.record(spark, task_id, 3, "completed", kind, execution_time_sec=duration, finished_at=finished)
