@@ -57,6 +57,7 @@ def run_stats_stream(
     folder: str,
     target: ParquetTable,
     checkpoint: str,
+    max_files_per_trigger: int | None = None,
     trigger_available_now: bool = True,
     timeout_sec: float | None = None,
 ):
@@ -66,7 +67,7 @@ def run_stats_stream(
         target.replace(batch)
 
     writer = (
-        running_stats(transaction_stream(spark, folder))
+        running_stats(transaction_stream(spark, folder, max_files_per_trigger))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)

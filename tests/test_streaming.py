@@ -72,3 +72,31 @@ def test_csv_stream_appends_each_file_once(spark, scratch_dir):
     assert [(r.step, r.failed_rules) for r in rejects] == [(2, ["rule_amount"])]
     quarantine = spark.read.parquet(paths["quarantine"]).collect()
     assert [(r.file_name, r.line_no, r.reason) for r in quarantine] == [("a.csv", 4, "field_count")]
+
+
+class FailsOnce:
+    """A target whose second write fails once, as a crash in the middle of a stream."""
+
+    def __init__(self, inner):
+        self.inner, self.calls = inner, 0
+
+    def replace(self, df):
+        self.calls += 1
+        if self.calls == 2:
+            raise IOError("sink lost during the second micro-batch")
+        self.inner.replace(df)
+
+
+def test_a_crash_mid_stream_resumes_from_the_checkpoint(spark, scratch_dir):
+    import pytest
+
+    incoming, checkpoint = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "chk")
+    target = ParquetTable(os.path.join(scratch_dir, "out"), FRAUD_STATS)
+    waves = [_wave(spark, k) for k in range(3)]
+    for wave in waves:
+        wave.coalesce(1).write.mode("append").parquet(incoming)
+    with pytest.raises(Exception):
+        ST.run_stats_stream(spark, incoming, FailsOnce(target), checkpoint, max_files_per_trigger=1)
+    ST.run_stats_stream(spark, incoming, target, checkpoint, max_files_per_trigger=1)
+    everything = waves[0].unionByName(waves[1]).unionByName(waves[2])
+    assert spark_rows(target.read(spark)) == spark_rows(fraud_stats(everything, ordered=False))
