@@ -442,7 +442,7 @@ def audit_windows(source: DataFrame, marks: DataFrame, mark_name: str, column: s
     commits = commits.select(
         "name",
         "seq",
-        F.col("value").cast("int").alias("hi"),
+        F.col("value").try_cast("int").alias("hi"),
         "rows_read",
     ).withColumn("lo", F.lag("hi").over(order))
     per_step = source.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(

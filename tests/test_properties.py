@@ -96,3 +96,31 @@ def test_windows_are_disjoint_and_cover_every_step(spark, rows, a, b):
     flat = sorted(i for part in ids for i in part)
     assert len(flat) == len(set(flat))
     assert flat == sorted(r.rid for r in df.where(F.col("step").isNotNull()).select("rid").collect())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(txn, min_size=1, max_size=30), st.lists(st.integers(-2, 30), min_size=1, max_size=3))
+def test_increments_add_up_to_the_full_load(spark, rows, cuts):
+    import os
+    import uuid
+
+    from ledgerflow.operators.stats import reconcile_increments
+    from ledgerflow.state.marks import MarkStore
+    from ledgerflow.storage import new_work_dir
+
+    base = new_work_dir(spark, f"prop-{uuid.uuid4().hex[:6]}")
+    batches = L.parquet_stats_target(os.path.join(base, "batches"))
+    full = L.parquet_stats_target(os.path.join(base, "full"))
+    marks = MarkStore(os.path.join(base, "marks"))
+    source = spark.createDataFrame(rows, TRANSACTIONS)
+    for cut in sorted(set(cuts)) + [None]:
+        grown = source if cut is None else source.where(F.col("step").isNull() | (F.col("step") <= cut))
+        L.incremental_load(spark, grown, batches, marks)
+    L.full_load(spark, source, full)
+    for r in reconcile_increments(batches.read(spark), full.read(spark)).collect():
+        null_step_valid = sum(
+            1 for src in rows
+            if src[0] is None and all(v is True for v in brute_verdicts(src).values()) and (src[1] == r.type)
+        )
+        assert r.rows_outside == null_step_valid
+        assert r.count_increments + r.rows_outside == r.count_full
