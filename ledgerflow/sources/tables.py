@@ -34,15 +34,20 @@ class WriteResult:
 
 @dataclass
 class ParquetTable:
-    """A Parquet folder with a declared schema; reads as empty before the first write."""
+    """A folder of files with a declared schema; reads as empty before the first write.
+
+    Parquet by default; ``format`` may name another file source with a
+    schema-on-read (``json``, ``orc``), e.g. for run records kept as JSON.
+    """
 
     path: str
     schema: T.StructType
     partition_by: Sequence[str] = field(default_factory=tuple)
+    format: str = "parquet"
 
     def exists(self, spark: SparkSession) -> bool:
         try:
-            spark.read.parquet(self.path).schema
+            spark.read.format(self.format).schema(self.schema).load(self.path).schema
         except AnalysisException:
             return False
         return True
@@ -50,21 +55,21 @@ class ParquetTable:
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.exists(spark):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path)
+        return spark.read.format(self.format).schema(self.schema).load(self.path)
 
     def _writer(self, df: DataFrame, mode: str):
-        writer = df.select(*self.schema.fieldNames()).write.mode(mode)
+        writer = df.select(*self.schema.fieldNames()).write.format(self.format).mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         return writer
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole content with ``df``."""
-        self._writer(df, "overwrite").parquet(self.path)
+        self._writer(df, "overwrite").save(self.path)
 
     def append(self, df: DataFrame) -> None:
         """Add the rows of ``df``; existing rows are untouched, nothing is merged."""
-        self._writer(df, "append").parquet(self.path)
+        self._writer(df, "append").save(self.path)
 
 
 def write_unless_empty(table, df: DataFrame, mode: str, rows: int | None = None) -> WriteResult:

@@ -59,13 +59,14 @@ def run_status(runs: DataFrame, task_ids: DataFrame) -> DataFrame:
 
 @dataclass
 class RunLog:
-    """The runs table at ``path``."""
+    """The runs table at ``path``, in Parquet or as JSON records (``format="json"``)."""
 
     path: str
+    format: str = "parquet"
 
     @property
     def table(self) -> ParquetTable:
-        return ParquetTable(self.path, RUN_STATES)
+        return ParquetTable(self.path, RUN_STATES, format=self.format)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)

@@ -226,3 +226,11 @@ def test_a_second_writer_of_the_same_mark_cannot_commit(spark, state):
     with pytest.raises(L.ConcurrentLoadError):
         slow.commit()
     assert [r.task_id for r in marks.read(spark).collect()] == ["fast"]
+
+
+def test_run_log_kept_as_json_records(spark, scratch_dir):
+    log = RH.RunLog(os.path.join(scratch_dir, "history"), format="json")
+    RH.run_tracked(spark, log, "json-1", "incremental", lambda: None)
+    assert os.listdir(os.path.join(scratch_dir, "history"))
+    latest = RH.latest_states(RH.RunLog(os.path.join(scratch_dir, "history"), format="json").read(spark)).collect()
+    assert [(r.task_id, r.status, r.type) for r in latest] == [("json-1", "completed", "incremental")]
