@@ -218,3 +218,12 @@ def merchant_daily_volume(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.round(F.sum("amount"), 2).alias("total_amount"),
     )
+
+
+def sender_daily_stats(df: DataFrame) -> DataFrame:
+    """Fraud statistics per sender account and day over valid rows.
+
+    Senders are skewed; the four measures are decomposable, so a sender with
+    a large share of the rows is pre-aggregated in every task.
+    """
+    return aggregate_stats(add_derived_columns(quality_gate(df)), keys=("nameOrig", "transaction_day"))

@@ -337,6 +337,16 @@ MERCHANT_DAILY_VOLUME_SQL = (
 )
 
 
+def sender_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud statistics per sender account and day."""
+    return S.sender_daily_stats(transactions(spark, data_dir))
+
+
+SENDER_DAILY_STATS_SQL = (
+    f"SELECT nameOrig, {DAY_SQL} AS transaction_day, {STATS_SELECT_SQL} FROM money_txns WHERE {GATE_SQL} GROUP BY 1, 2"
+)
+
+
 def stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appended statistics batches rolled up to one row per type."""
     return S.rollup_stats(read_table(spark, data_dir, "fraud_stats_appends"))

@@ -34,6 +34,7 @@ PAIRS = {
     "stats_rollup": (RP.stats_rollup, RP.STATS_ROLLUP_SQL),
     "flag_rule_quality": (RP.flag_rule_quality, RP.FLAG_RULE_QUALITY_SQL),
     "merchant_daily_volume": (RP.merchant_daily_volume, RP.MERCHANT_DAILY_VOLUME_SQL),
+    "sender_daily_stats": (RP.sender_daily_stats, RP.SENDER_DAILY_STATS_SQL),
     "dedupe_exact_rows": (RP.dedupe_exact_rows, RP.DEDUPE_EXACT_ROWS_SQL),
     "duplicate_rows_report": (RP.duplicate_rows_report, RP.DUPLICATE_ROWS_REPORT_SQL),
     "type_value_profile": (RP.type_value_profile, RP.TYPE_VALUE_PROFILE_SQL),
