@@ -71,6 +71,16 @@ class ParquetTable:
         """Add the rows of ``df``; existing rows are untouched, nothing is merged."""
         self._writer(df, "append").save(self.path)
 
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Replace only the partitions that ``df`` has rows for; all others stay as they are.
+
+        Re-publishing a few days of a day-partitioned table (after late rows
+        arrive) rewrites those days only, not the whole table.
+        """
+        if not self.partition_by:
+            raise ValueError("replace_partitions needs a partitioned table")
+        self._writer(df, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
 
 def write_unless_empty(table, df: DataFrame, mode: str, rows: int | None = None) -> WriteResult:
     """Write ``df`` in ``replace`` or ``append`` mode, or skip when it has no rows.

@@ -97,3 +97,20 @@ def test_day_partitioned_table_prunes_to_one_day(spark, sf001):
 
     assert spark_rows(one_day) == spark_rows(enriched)
     assert table.columns == RP.enriched_transactions(spark, sf001).columns
+
+
+def test_replacing_partitions_leaves_other_days_alone(spark, scratch_dir):
+    from edge_rows import row
+    from ledgerflow.operators.enrich import add_derived_columns
+    from ledgerflow.schema import TRANSACTIONS
+    from ledgerflow.sources.tables import ParquetTable
+    from ledgerflow.testing.compare import spark_rows
+
+    first = add_derived_columns(spark.createDataFrame([row({"step": s}) for s in (1, 30, 60)], TRANSACTIONS))
+    table = ParquetTable(os.path.join(scratch_dir, "daily"), first.schema, partition_by=("transaction_day",))
+    table.replace(first)
+    late = add_derived_columns(spark.createDataFrame([row({"step": 31, "type": "DEBIT"})], TRANSACTIONS))
+    table.replace_partitions(late)
+    got = {(r.transaction_day, r.step, r.type) for r in table.read(spark).collect()}
+    assert got == {(0, 1, "TRANSFER"), (1, 31, "DEBIT"), (2, 60, "TRANSFER")}
+    assert spark_rows(table.read(spark).where("transaction_day = 1")) == spark_rows(late)
