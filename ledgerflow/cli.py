@@ -1,4 +1,4 @@
-"""Command-line jobs: ingest landed CSV files, run full or incremental loads, read run history.
+"""Command-line jobs: ingest landed CSV files, run loads, audit and roll up their output, read run history.
 
 Run with ``python -m ledgerflow`` or through spark-submit, e.g.::
 
@@ -19,13 +19,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from ledgerflow.operators.stats import rollup_stats
 from ledgerflow.plans import ingest as I
 from ledgerflow.plans import loads as L
+from ledgerflow.plans.reports import audit_windows
 from ledgerflow.schema import TRANSACTIONS
 from ledgerflow.sources.landed_csv import QUARANTINE
-from ledgerflow.sources.tables import ParquetTable, parquet_column_max
+from ledgerflow.sources.tables import ParquetTable, parquet_column_max, stage
 from ledgerflow.state import runs as RH
 from ledgerflow.state.marks import MarkStore
+from ledgerflow.storage import new_work_dir
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,6 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine", default=None, help="Parquet table for malformed lines")
     p.add_argument("--append", action="store_true", help="append instead of replacing the table")
     p.add_argument("--limit-rows", type=int, default=I.DEFAULT_LIMIT_ROWS, help="0 keeps every row")
+    p = sub.add_parser("audit", help="recount each committed window of a mark over the source")
+    p.add_argument("--source", required=True, help="Parquet transactions table")
+    p.add_argument("--marks", required=True, help="Parquet mark store")
+    p.add_argument("--mark-name", default=L.DEFAULT_MARK)
+    p = sub.add_parser("rollup", help="roll appended statistics batches up to one row per type")
+    p.add_argument("--target", required=True, help="Parquet statistics table with appended batches")
+    p.add_argument("--output", required=True, help="Parquet table to replace with the roll-up")
     for name in ("history", "status"):
         p = sub.add_parser(name, help=f"run {name} from the runs table")
         p.add_argument("--runs", required=True)
@@ -96,6 +106,16 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(json.dumps({"quarantined": result.quarantined_per_reason}))
         return 0
+    if args.command == "audit":
+        source = spark.read.schema(TRANSACTIONS).parquet(args.source)
+        for r in audit_windows(source, MarkStore(args.marks).read(spark), args.mark_name).toLocalIterator():
+            print(json.dumps(r.asDict()))
+        return 0
+    if args.command == "rollup":
+        rolled = stage(spark, rollup_stats(L.parquet_stats_target(args.target).read(spark)), new_work_dir(spark, "rollup"))
+        L.parquet_stats_target(args.output).replace(rolled)
+        print(json.dumps({"types": rolled.count()}))
+        return 0
     runs = RH.RunLog(args.runs).read(spark)
     if args.command == "history":
         records = RH.latest_states(runs)

@@ -33,3 +33,21 @@ def test_ingest_with_quarantine(spark, scratch_dir, capsys):
     assert cli.main(["ingest", "--landing", landing, "--table", table, "--quarantine", quarantine]) == 0
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"quarantined": {"field_count": 1}}
     assert spark.read.parquet(table).count() == 1
+
+
+def test_audit_and_rollup(spark, scratch_dir, capsys):
+    paths = {k: os.path.join(scratch_dir, k) for k in ("source", "target", "marks", "runs", "rolled")}
+    spark.createDataFrame([row({"step": s}) for s in (1, 2)], TRANSACTIONS).write.parquet(paths["source"])
+    common = ["--source", paths["source"], "--target", paths["target"], "--marks", paths["marks"], "--runs", paths["runs"]]
+    assert cli.main(["incremental", *common, "--task-id", "a"]) == 0
+    spark.createDataFrame([row({"step": 2}), row({"step": 3})], TRANSACTIONS).write.mode("append").parquet(paths["source"])
+    assert cli.main(["incremental", *common, "--task-id", "b"]) == 0
+    capsys.readouterr()
+    assert cli.main(["audit", "--source", paths["source"], "--marks", paths["marks"]]) == 0
+    audit = sorted((json.loads(line) for line in capsys.readouterr().out.splitlines()), key=lambda r: r["seq"])
+    assert [(r["lo"], r["hi"], r["rows_read"], r["rows_now"], r["missed"]) for r in audit] == [
+        (None, 2, 2, 3, 1), (2, 3, 1, 1, 0)
+    ]
+    assert cli.main(["rollup", "--target", paths["target"], "--output", paths["rolled"]]) == 0
+    rolled = spark.read.parquet(paths["rolled"]).collect()
+    assert [(r.type, r.amount_count) for r in rolled] == [("TRANSFER", 3)]
