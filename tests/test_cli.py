@@ -27,6 +27,7 @@ def test_ingest_with_quarantine(spark, scratch_dir, capsys):
 
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
+    # A made-up landed file with one valid and one malformed line.
     with open(os.path.join(landing, "f.csv"), "w", encoding="utf-8") as out:
         out.write("\n".join([header_line(), "1,PAYMENT,1,C1,5,4,M1,0,0,0,0", "oops"]))
     table, quarantine = os.path.join(scratch_dir, "txns"), os.path.join(scratch_dir, "q")

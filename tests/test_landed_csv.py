@@ -68,6 +68,7 @@ def test_line_numbers_survive_files_split_across_tasks(spark, scratch_dir):
     os.makedirs(folder)
     expected = {}
     for f in range(3):
+        # Made-up lines of varying length, so files split at different line boundaries.
         lines = [f"{f}-{i}-" + "x" * (i % 50) for i in range(1, 4001)]
         name = f"f{f}.csv"
         with open(os.path.join(folder, name), "w", encoding="utf-8") as out:

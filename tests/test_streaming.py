@@ -61,6 +61,7 @@ def test_csv_stream_appends_each_file_once(spark, scratch_dir):
             spark, incoming, paths["valid"], paths["quarantine"], paths["rejects"], paths["chk"]
         )
 
+    # Made-up landed lines: one valid, one failing the amount rule, one malformed.
     land("a.csv", ["1,PAYMENT,10,C1,100,90,M1,0,0,0,0", "2,PAYMENT,-1,C1,100,90,M1,0,0,0,0", "bad"])
     run()
     run()
