@@ -107,13 +107,16 @@ def append_new_rows(spark: SparkSession, table, new_rows: DataFrame) -> None:
     found first with a semi join whose build side is the de-duplicated new
     rows: when the new rows are small, AQE broadcasts them and the stored
     table is filtered where it is read instead of being shuffled whole.  The
-    anti join then runs between the new rows and those few matches.  The
+    anti join then runs between the new rows and those few matches, after
+    the matches are de-duplicated (a row stored many times counts once; AQE
+    splits a skewed semi-join partition when it falls back to sort-merge).  The
     result is staged before the append so the table is not read while it
     is written.
     """
     existing = table.read(spark).select(*TRANSACTION_COLUMNS).alias("old")
     distinct_new = new_rows.select(*TRANSACTION_COLUMNS).dropDuplicates()
-    matches = existing.join(distinct_new.alias("new"), _same_row("old", "new"), "left_semi")
+    # Stored copies of one row collapse map-side before they meet the new rows again.
+    matches = existing.join(distinct_new.alias("new"), _same_row("old", "new"), "left_semi").dropDuplicates()
     fresh = distinct_new.alias("n").join(matches.alias("m"), _same_row("n", "m"), "left_anti")
     staged = new_work_dir(spark, "new-rows")
     fresh.write.parquet(staged)
