@@ -234,3 +234,18 @@ def test_run_log_kept_as_json_records(spark, scratch_dir):
     assert os.listdir(os.path.join(scratch_dir, "history"))
     latest = RH.latest_states(RH.RunLog(os.path.join(scratch_dir, "history"), format="json").read(spark)).collect()
     assert [(r.task_id, r.status, r.type) for r in latest] == [("json-1", "completed", "incremental")]
+
+
+def test_appending_new_rows_twice_changes_nothing(spark, scratch_dir):
+    from ledgerflow.plans.ingest import append_new_rows, transactions_table
+    from ledgerflow.testing.compare import spark_rows
+
+    table = transactions_table(os.path.join(scratch_dir, "txns"))
+    stored = [row({"step": 1}), row({"step": 1}), row({"step": 2, "amount": float("nan")}), row({"step": None})]
+    table.replace(txns(spark, stored))
+    arriving = txns(spark, [row({"step": 1}), row({"step": 3}), row({"step": 3}), row({"step": 2, "amount": float("nan")})])
+    append_new_rows(spark, table, arriving)
+    once = spark_rows(table.read(spark))
+    assert sum(once.values()) == 5
+    append_new_rows(spark, table, arriving)
+    assert spark_rows(table.read(spark)) == once

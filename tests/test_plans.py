@@ -114,3 +114,13 @@ def test_replacing_partitions_leaves_other_days_alone(spark, scratch_dir):
     got = {(r.transaction_day, r.step, r.type) for r in table.read(spark).collect()}
     assert got == {(0, 1, "TRANSFER"), (1, 31, "DEBIT"), (2, 60, "TRANSFER")}
     assert spark_rows(table.read(spark).where("transaction_day = 1")) == spark_rows(late)
+
+
+def test_writing_the_day_table_again_replaces_it(spark, sf0001):
+    first = RP.daily_partitioned_write(spark, sf0001)
+    path = first.inputFiles()[0].rsplit("/transaction_day=", 1)[0]
+    from ledgerflow.sources.tables import ParquetTable
+
+    table = ParquetTable(path, first.schema, partition_by=("transaction_day",))
+    table.replace(RP.enriched_transactions(spark, sf0001))
+    assert table.read(spark).count() == RP.enriched_transactions(spark, sf0001).count()
