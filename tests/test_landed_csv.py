@@ -82,3 +82,14 @@ def test_line_numbers_survive_files_split_across_tasks(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_rows_are_parsed_without_shuffle_or_join(spark, landed):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        C.read_transactions_csv(spark, landed).rows.explain("formatted")
+    plan = out.getvalue()
+    assert "Exchange" not in plan and "Join" not in plan
