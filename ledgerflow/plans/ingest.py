@@ -49,13 +49,16 @@ def ingest_csv(
     mode: str = "overwrite",
     limit_rows: int | None = DEFAULT_LIMIT_ROWS,
     quarantine: ParquetTable | None = None,
+    header_order: str = "declared",
 ) -> IngestResult:
     """Parse every landed file under ``folder`` and replace or append the table.
 
     ``mode`` is ``overwrite`` (the table's old content is gone) or ``append``
     (no deduplication: the same files appended twice are there twice).
+    ``header_order="per_file"`` reads each file's columns in its header's
+    order (see ``landed_csv.classify``).
     """
-    parsed: ParsedCsv = read_transactions_csv(spark, folder)
+    parsed: ParsedCsv = read_transactions_csv(spark, folder, header_order=header_order)
     rows = cap_rows(parsed.rows, limit_rows).select(*TRANSACTION_COLUMNS)
     if mode == "overwrite":
         table.replace(rows)

@@ -151,7 +151,7 @@ def split_fields(text: Column) -> Column:
     )
 
 
-def _cell(fields: Column, i: int) -> Column:
+def _cell(fields: Column, i) -> Column:
     value = F.get(fields, i)
     return F.when(~value.isin(*NULL_TOKENS), value)
 
@@ -191,21 +191,54 @@ class ParsedCsv:
         )
 
 
-def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS) -> DataFrame:
+def file_headers(numbered: DataFrame, schema: T.StructType = TRANSACTIONS) -> DataFrame:
+    """One row per file: its first line and, when that line names the schema's columns in
+    some order, the position of each schema column in it (else the declared positions).
+
+    Reads only what the first split of each file holds; the result has one
+    row per file.
+    """
+    first = numbered.where(F.col("__block") == 0).groupBy("__path").agg(
+        F.min_by("line", "__id").alias("__first")
+    )
+    header = split_fields(clean_line(F.col("__first")))
+    names = [f.name for f in schema.fields]
+    is_permutation = (F.size(header) == len(names)) & (
+        F.array_sort(header) == F.array_sort(F.array(*[F.lit(n) for n in names]))
+    )
+    positions = F.array(
+        *[F.when(is_permutation, F.array_position(header, n) - 1).otherwise(F.lit(i)) for i, n in enumerate(names)]
+    )
+    return first.select("__path", clean_line(F.col("__first")).alias("__header_text"), positions.alias("__positions"))
+
+
+def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS, header_order: str = "declared") -> DataFrame:
     """Keep the split columns and add ``reason`` (NULL when well-formed) and a typed ``row``.
 
     Empty and header lines are dropped.  ``reason`` is ``field_count`` when
     the field count is wrong, else ``bad_value`` when some cell does not
-    parse as its column's type.
+    parse as its column's type.  With ``header_order="declared"`` every
+    file's columns are in the schema's order (one map-only pass).  With
+    ``"per_file"`` each file's first line gives its column order, at the
+    cost of a pass over each file's first split and a join with a table of
+    one row per file.
     """
     text = clean_line(F.col("line"))
-    kept = numbered.withColumn("__text", text).where(
-        (F.col("__text") != "") & (F.col("__text") != header_line(schema))
-    )
+    if header_order == "declared":
+        kept = numbered.withColumn("__text", text).where(
+            (F.col("__text") != "") & (F.col("__text") != header_line(schema))
+        )
+        position = [F.lit(i) for i in range(len(schema.fields))]
+    elif header_order == "per_file":
+        kept = numbered.join(file_headers(numbered, schema), "__path").withColumn("__text", text)
+        kept = kept.where((F.col("__text") != "") & (F.col("__text") != F.col("__header_text")))
+        position = [F.get(F.col("__positions"), i) for i in range(len(schema.fields))]
+    else:
+        raise ValueError(f"unknown header order {header_order!r}")
     kept = kept.withColumn("__fields", split_fields(F.col("__text")))
     typed, oks = [], []
     for i, field in enumerate(schema.fields):
-        value, ok = _parse_cell(_cell(F.col("__fields"), i), field.dataType)
+        value, ok = _parse_cell(_cell(F.col("__fields"), position[i]), field.dataType)
         typed.append(value.alias(field.name))
         oks.append(ok)
     all_ok = oks[0]
@@ -218,14 +251,18 @@ def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS) -> DataFr
     )
 
 
-def parse_numbered(numbered: DataFrame, folder: str, schema: T.StructType = TRANSACTIONS) -> ParsedCsv:
+def parse_numbered(
+    numbered: DataFrame, folder: str, schema: T.StructType = TRANSACTIONS, header_order: str = "declared"
+) -> ParsedCsv:
     """Parse lines that carry ``__path``, ``__block`` and ``__id`` (see ``with_row_ids``)."""
-    return ParsedCsv(classify(numbered, schema), split_offsets(numbered), folder, schema)
+    return ParsedCsv(classify(numbered, schema, header_order), split_offsets(numbered), folder, schema)
 
 
-def read_transactions_csv(spark: SparkSession, folder: str, schema: T.StructType = TRANSACTIONS) -> ParsedCsv:
+def read_transactions_csv(
+    spark: SparkSession, folder: str, schema: T.StructType = TRANSACTIONS, header_order: str = "declared"
+) -> ParsedCsv:
     """Parse every landed file under ``folder`` with the declared schema."""
-    return parse_numbered(with_row_ids(text_lines(spark, folder)), folder, schema)
+    return parse_numbered(with_row_ids(text_lines(spark, folder)), folder, schema, header_order)
 
 
 def infer_csv(spark: SparkSession, folder: str) -> DataFrame:

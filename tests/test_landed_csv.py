@@ -93,3 +93,22 @@ def test_rows_are_parsed_without_shuffle_or_join(spark, landed):
         C.read_transactions_csv(spark, landed).rows.explain("formatted")
     plan = out.getvalue()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_columns_follow_each_files_header_when_asked(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "orders")
+    os.makedirs(folder)
+    names = HEADER.split(",")
+    swapped = [names[2], names[0]] + names[1:2] + names[3:]
+    # Made-up files: one in the declared order, one with amount first and step second.
+    with open(os.path.join(folder, "declared.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join([HEADER, GOOD]))
+    values = GOOD.split(",")
+    with open(os.path.join(folder, "swapped.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join([",".join(swapped), ",".join([values[2], values[0]] + values[1:2] + values[3:])]))
+    per_file = C.read_transactions_csv(spark, folder, header_order="per_file")
+    rows = per_file.rows.collect()
+    assert len(rows) == 2 and all((r.step, r.type, r.amount) == (1, "PAYMENT", 10.5) for r in rows)
+    assert per_file.quarantine.count() == 0
+    declared = C.read_transactions_csv(spark, folder)
+    assert declared.rows.count() == 1 and declared.quarantine.count() == 2
