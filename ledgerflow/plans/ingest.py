@@ -28,13 +28,20 @@ def transactions_table(path: str) -> ParquetTable:
     return ParquetTable(path, TRANSACTIONS)
 
 
-def cap_rows(df: DataFrame, limit_rows: int | None) -> DataFrame:
-    """At most ``limit_rows`` rows with no ordering; ``None`` keeps every row.
-
-    A global limit gathers the kept rows into one task, which is what a cap
-    means; leave it off for bulk loads.
+def cap_rows(df: DataFrame, limit_rows: int | None, order_by: list[str] | None = None) -> DataFrame:
+    """At most ``limit_rows`` rows; ``None`` keeps every row.
+
+    Without ``order_by`` any rows may be kept (a plain limit).  With it the
+    same rows are kept on every run: Spark keeps the first ``limit_rows``
+    per task and merges those, so no task holds more than the cap.  Either
+    way the kept rows end in one task, which is what a cap means; leave it
+    off for bulk loads.
     """
-    return df if limit_rows is None else df.limit(limit_rows)
+    if limit_rows is None:
+        return df
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(limit_rows)
+    return df.limit(limit_rows)
 
 
 @dataclass(frozen=True)

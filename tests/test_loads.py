@@ -249,3 +249,13 @@ def test_appending_new_rows_twice_changes_nothing(spark, scratch_dir):
     assert sum(once.values()) == 5
     append_new_rows(spark, table, arriving)
     assert spark_rows(table.read(spark)) == once
+
+
+def test_ordered_cap_keeps_the_same_rows_every_time(spark):
+    from ledgerflow.plans.ingest import cap_rows
+    from ledgerflow.schema import TRANSACTION_COLUMNS
+
+    df = txns(spark, [row({"step": s}) for s in (5, None, 3, 9, 1)]).repartition(3)
+    kept = cap_rows(df, 3, order_by=list(TRANSACTION_COLUMNS))
+    assert [r.step for r in kept.collect()] == [None, 1, 3]
+    assert cap_rows(df, None) is df and cap_rows(df, 2).count() == 2
