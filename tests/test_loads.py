@@ -259,3 +259,12 @@ def test_ordered_cap_keeps_the_same_rows_every_time(spark):
     kept = cap_rows(df, 3, order_by=list(TRANSACTION_COLUMNS))
     assert [r.step for r in kept.collect()] == [None, 1, 3]
     assert cap_rows(df, None) is df and cap_rows(df, 2).count() == 2
+
+
+def test_first_run_over_an_empty_source_commits_nothing(spark, state):
+    target, marks = state
+    result = L.incremental_load(spark, txns(spark, []), target, marks)
+    assert result.write.skipped and result.mark is None and result.rows_read == 0
+    assert marks.read(spark).count() == 0 and target.read(spark).count() == 0
+    only_null_steps = L.incremental_load(spark, txns(spark, [valid(None)]), target, marks)
+    assert only_null_steps.mark is None and target.read(spark).count() == 0
