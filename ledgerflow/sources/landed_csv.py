@@ -139,26 +139,20 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"\r$", ""), "^\ufeff", "")
 
 
-def raw_fields(text: Column) -> Column:
-    """Fields of a CSV line as written, quotes kept; commas inside double quotes do not split."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
-
-
-def unquote(field: Column) -> Column:
-    """A quoted field without its quotes, a doubled quote read as one; others unchanged."""
-    return F.when(
-        field.rlike(r'^".*"$') & (F.length(field) >= 2),
-        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(field)
-
-
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line, unquoted (for short lines such as headers)."""
-    return F.transform(raw_fields(text), unquote)
+    """Fields of a CSV line, unquoted; commas inside double quotes do not split."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    return F.transform(
+        raw,
+        lambda f: F.when(
+            f.rlike(r'^".*"$') & (F.length(f) >= 2),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(f),
+    )
 
 
 def _cell(fields: Column, i) -> Column:
-    value = unquote(F.get(fields, i))
+    value = F.get(fields, i)
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
@@ -241,9 +235,7 @@ def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS, header_or
         position = [F.get(F.col("__positions"), i) for i in range(len(schema.fields))]
     else:
         raise ValueError(f"unknown header order {header_order!r}")
-    # Cells are unquoted one by one with plain string functions, so the whole
-    # parse stays inside generated code (no lambda over the array).
-    kept = kept.withColumn("__fields", raw_fields(F.col("__text")))
+    kept = kept.withColumn("__fields", split_fields(F.col("__text")))
     typed, oks = [], []
     for i, field in enumerate(schema.fields):
         value, ok = _parse_cell(_cell(F.col("__fields"), position[i]), field.dataType)

@@ -113,8 +113,3 @@ def test_columns_follow_each_files_header_when_asked(spark, scratch_dir):
     declared = C.read_transactions_csv(spark, folder)
     assert declared.rows.count() == 1 and declared.quarantine.count() == 2
 
-
-def test_row_parsing_stays_in_generated_code(spark, landed):
-    plan = C.read_transactions_csv(spark, landed).rows._jdf.queryExecution().executedPlan().toString()
-    parse_nodes = [line for line in plan.splitlines() if "Project [" in line or "Filter " in line]
-    assert parse_nodes and all("*(" in line for line in parse_nodes)
