@@ -1,0 +1,31 @@
+"""Connected components of a graph held in a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.sources.tables import stage
+from ledgerflow.storage import new_work_dir
+
+
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """(node, component) for every node in ``links`` (columns ``a`` and ``b``); a component is named by its smallest node.
+
+    In each round a node takes the smallest name among its neighbours and then
+    that node's own name, so names travel twice as far each time.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).filter("a is not null and b is not null").distinct()
+    both = stage(spark, both, new_work_dir(spark, "links"))
+    names = both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("node"), F.least("a", "near").alias("component"))
+    while True:
+        names = stage(spark, names, new_work_dir(spark, "components"))
+        other = names.select(F.col("node").alias("b"), F.col("component").alias("theirs"))
+        near = both.join(other, "b").groupBy("a").agg(F.min("theirs").alias("near"))
+        closer = names.join(near, names.node == near.a).select("node", F.col("component").alias("before"), F.least("component", "near").alias("via"))
+        jump = names.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
+        moved = closer.join(jump, "via").select("node", F.least("via", "beyond").alias("component"), "before")
+        moved = stage(spark, moved, new_work_dir(spark, "components"))
+        if moved.filter("component < before").isEmpty():
+            return moved.select("node", "component")
+        names = moved.select("node", "component")
