@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.llm.arrow import add_columns, text_bytes
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.membership import mark_possible
 from ledgerflow.llm.words import BETWEEN_SPACES, LOWER, U64, find_words, hash_sequences, hash_words, mix
 from ledgerflow.sources.tables import stage
 from ledgerflow.storage import new_work_dir
@@ -179,7 +180,8 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
         linked = smallest != own
         return pa.table({"a": own[linked], "b": smallest[linked]})
 
-    links = dealt.join(ids, "doc_id").groupBy("smallest", "low", "high").applyInArrow(compare, "a long, b long")
+    texts = mark_possible(ids, "doc_id", groups.select("doc_id")).filter("_possible").drop("_possible")
+    links = dealt.join(texts, "doc_id").groupBy("smallest", "low", "high").applyInArrow(compare, "a long, b long")
     components = connected_components(spark, links)
     named = classes.join(components, classes.leader == components.node, "left").select("set_a", "set_b", F.coalesce("component", "leader").alias("_group"))
     found = signed.join(named, (signed.set_a == named.set_a) & (signed.set_b == named.set_b) & (signed.n_shingles > 0), "left")
@@ -189,5 +191,9 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents`` without those that a document with a smaller id is a near duplicate of, directly or through others."""
-    gone = near_duplicate_groups(spark, documents, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = near_duplicate_groups(spark, documents, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    gone = stage(spark, gone, new_work_dir(spark, "duplicates"))
+    # Most texts stay where they are; only those that may have to go meet the list of ids.
+    marked = mark_possible(documents, "doc_id", gone)
+    staying, doubtful = (marked.filter(F.col("_possible") == possible).drop("_possible") for possible in (False, True))
+    return staying.union(doubtful.join(gone, "doc_id", "left_anti").select(*documents.columns))
