@@ -224,7 +224,7 @@ def remove_repeated_passages(
     which come first.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets, shards = 2 * partitions + 1, 4 * partitions
+    buckets, shards = 2 * partitions + 1, partitions
     bits = spark.sparkContext.broadcast(repeated_cells(documents, window, anchor, cells))
     repeats = repeated_windows(documents, bits, window, anchor, shards, buckets)
     names = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed", "_bucket")]
