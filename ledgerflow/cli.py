@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True, help="Parquet transactions table")
     p.add_argument("--quarantine", default=None, help="Parquet table for malformed lines")
     p.add_argument("--append", action="store_true", help="append instead of replacing the table")
-    p.add_argument("--limit-rows", type=int, default=I.DEFAULT_LIMIT_ROWS, help="0 keeps every row")
+    p.add_argument("--limit-rows", type=int, default=None, help="keep at most this many rows")
     p.add_argument("--header-order", choices=("declared", "per_file"), default="declared",
                    help="per_file reads each file's columns in its own header's order")
     p = sub.add_parser("audit", help="recount each committed window of a mark over the source")
@@ -104,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
         result = I.ingest_csv(
             spark, args.landing, I.transactions_table(args.table),
             mode="append" if args.append else "overwrite",
-            limit_rows=args.limit_rows or None, quarantine=quarantine, header_order=args.header_order,
+            limit_rows=args.limit_rows, quarantine=quarantine, header_order=args.header_order,
         )
         print(json.dumps({"quarantined": result.quarantined_per_reason}))
         return 0

@@ -1,9 +1,8 @@
 """Ingestion of landed CSV files into the transactions table.
 
-A landed CSV is often loaded with an inferred schema and a row cap.  Here
-every file of a folder is parsed with the declared schema; malformed lines
-are kept out of the table (and can go to a quarantine table), and the cap is
-optional.  Errors are raised as they are, never swallowed.
+Every file of a folder is parsed with the declared schema; malformed lines
+are kept out of the table (and can go to a quarantine table).  All rows are
+kept unless the caller asks for a cap.  Errors are raised as they are, never swallowed.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from ledgerflow.sources.landed_csv import ParsedCsv, read_transactions_csv
 from ledgerflow.sources.tables import ParquetTable
 from ledgerflow.storage import new_work_dir
 
-DEFAULT_LIMIT_ROWS = 100_000
-
 log = logging.getLogger("ledgerflow.ingest")
 
 
@@ -54,7 +51,7 @@ def ingest_csv(
     folder: str,
     table,
     mode: str = "overwrite",
-    limit_rows: int | None = DEFAULT_LIMIT_ROWS,
+    limit_rows: int | None = None,
     quarantine: ParquetTable | None = None,
     header_order: str = "declared",
 ) -> IngestResult:
@@ -75,9 +72,7 @@ def ingest_csv(
         raise ValueError(f"unknown ingest mode {mode!r}")
     per_reason = None
     if quarantine is not None:
-        quarantine.append(parsed.quarantine)
-        per_reason = {r["reason"]: r["lines"] for r in quarantine_counts(quarantine.read(spark)).collect()}
-        log.info("quarantined lines per reason: %s", per_reason)
+        per_reason = _put_aside(spark, parsed, quarantine)
     return IngestResult(quarantined_per_reason=per_reason)
 
 
@@ -92,8 +87,12 @@ def quarantine_csv(spark: SparkSession, folder: str, quarantine: ParquetTable) -
     The counts are taken from the lines just written, so a re-run that
     appends the same lines again reports only its own lines.
     """
+    return _put_aside(spark, read_transactions_csv(spark, folder), quarantine)
+
+
+def _put_aside(spark: SparkSession, parsed: ParsedCsv, quarantine: ParquetTable) -> dict[str, int]:
     staged = new_work_dir(spark, "quarantine-batch")
-    read_transactions_csv(spark, folder).quarantine.write.parquet(staged)
+    parsed.quarantine.write.parquet(staged)
     batch = spark.read.schema(quarantine.schema).parquet(staged)
     quarantine.append(batch)
     per_reason = {r["reason"]: r["lines"] for r in quarantine_counts(batch).collect()}

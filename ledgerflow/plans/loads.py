@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,6 +170,8 @@ class IncrementalLoad:
         return stats_from_load_counts(counts)
 
     def write(self) -> WriteResult:
+        if (value := self.new_mark()) is not None:
+            type_name_of(value)  # a mark that cannot be stored must fail before rows are appended
         counts = stage_load_counts(self.spark, self.window(), "incremental-load")
         self.summary = _summary(counts)
         self.write_result = write_unless_empty(
@@ -236,22 +239,27 @@ def incremental_load(
     ).run()
 
 
-# Statistics rows tagged with the run that wrote them, for replay-safe reading.
+# Statistics rows tagged with the run and the write that brought them, for replay-safe reading.
 TAGGED_STATS = T.StructType(
     FRAUD_STATS.fields
-    + [T.StructField("run_id", T.StringType()), T.StructField("load_type", T.StringType())]
+    + [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("load_type", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
 )
 
 
 @dataclass
 class ReplaySafeStats:
-    """A statistics table whose batches carry their run id.
-
-    Writers append every batch, full loads included, tagged with ``run_id``
-    and ``load_type``.  Readers see a batch only when its run committed a
-    mark, and only from the latest committed full load on.  Untagged rows
-    (``run_id`` NULL) are legacy batches and count as committed before any
-    tagged run.  A crashed run's batch stays stored but is never visible.
+    """A statistics table whose batches carry their run id and time of writing.
+
+    Writers append every batch, full loads included.  Readers see an
+    incremental batch only when its run committed a mark, and of a run that
+    was retried under one id only the last batch written.  A full load needs
+    no mark: its rows appear in one write, and they hide everything written
+    before.  Untagged rows (``run_id`` NULL) are legacy batches and count as
+    committed before any tagged run.  Hidden batches stay stored.
     """
 
     path: str
@@ -270,6 +278,7 @@ class ReplaySafeStats:
             *STATS_COLUMNS,
             F.lit(self.run_id).cast("string").alias("run_id"),
             F.lit(self.load_type).alias("load_type"),
+            F.lit(datetime.now(timezone.utc)).alias("written_at"),
         )
 
     def append(self, df: DataFrame) -> None:
@@ -283,16 +292,13 @@ class ReplaySafeStats:
         return self.table.read(spark)
 
     def visible(self, spark: SparkSession, marks: DataFrame) -> DataFrame:
-        """Batches of committed runs, from the latest committed full load on."""
+        """The last batch of every committed run, from the latest full load on."""
         rows = self.read_all(spark)
-        commits = (
-            marks.where(F.col("task_id").isNotNull())
-            .groupBy("task_id")
-            .agg(F.min("seq").alias("commit_seq"))
-        )
-        tagged = rows.join(commits, rows["run_id"] == commits["task_id"], "left")
-        committed = tagged.where(F.col("run_id").isNull() | F.col("commit_seq").isNotNull())
-        last_full = committed.where(F.col("load_type") == "full").agg(F.max("commit_seq")).collect()[0][0]
-        if last_full is not None:
-            committed = committed.where(F.col("commit_seq") >= last_full)
-        return committed.select(*STATS_COLUMNS)
+        committed = marks.select(F.col("task_id").alias("run_id")).where("run_id is not null").distinct()
+        last = rows.groupBy("run_id").agg(F.max("written_at").alias("last_written"))
+        last = last.join(committed.withColumn("committed", F.lit(True)), "run_id", "left")
+        shown = rows.join(last, "run_id").where((F.col("written_at") == F.col("last_written")) & (F.col("committed") | (F.col("load_type") == "full")))
+        last_full = shown.where(F.col("load_type") == "full").agg(F.max("written_at")).collect()[0][0]
+        if last_full is None:
+            return shown.select(*STATS_COLUMNS).union(rows.where(F.col("run_id").isNull()).select(*STATS_COLUMNS))
+        return shown.where(F.col("written_at") >= F.lit(last_full)).select(*STATS_COLUMNS)

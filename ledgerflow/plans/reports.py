@@ -458,11 +458,14 @@ def audit_windows(source: DataFrame, marks: DataFrame, mark_name: str, column: s
     per_step = source.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(
         F.count(F.lit(1)).alias("__rows")
     )
-    inside = (F.col("lo").isNull() | (F.col("__key") > F.col("lo"))) & (F.col("__key") <= F.col("hi"))
-    joined = commits.join(per_step, inside, "left")
-    counted = joined.groupBy("name", "seq", "lo", "hi", "rows_read").agg(
-        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows_now")
-    )
+    # Rows up to each bound, from a running total over the per-step counts: one row per step and commit.
+    bounds = commits.where(F.col("hi").isNotNull()).select(F.col("hi").alias("__key")).distinct().withColumn("__rows", F.lit(0))
+    running = F.sum("__rows").over(Window.orderBy("__key").rangeBetween(Window.unboundedPreceding, 0))
+    up_to = per_step.union(bounds).select("__key", running.alias("__total")).distinct()
+    up_to_hi = up_to.select(F.col("__key").alias("hi"), F.col("__total").alias("__hi"))
+    up_to_lo = up_to.select(F.col("__key").alias("lo"), F.col("__total").alias("__lo"))
+    now = F.greatest(F.lit(0), F.coalesce("__hi", F.lit(0)) - F.coalesce("__lo", F.lit(0)))
+    counted = commits.join(up_to_hi, "hi", "left").join(up_to_lo, "lo", "left").withColumn("rows_now", now.cast("bigint"))
     return counted.select(
         "name",
         "seq",

@@ -1,5 +1,8 @@
 """Session settings sized to the input, for jobs that run over large tables.
 
+Shuffle partitions are capped: every map task writes an index entry for each, and
+statistics shuffle far less than they read.
+
 Spark's defaults (200 shuffle partitions, 128 MB file splits) fit neither a
 laptop nor a thousand-executor cluster.  ``scale_settings`` sizes the first
 shuffle so each partition holds about ``partition_bytes`` of input and lets
@@ -17,8 +20,8 @@ from pyspark.sql import SparkSession
 MB = 1024 * 1024
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 * MB, min_partitions: int = 8) -> dict[str, str]:
-    partitions = max(min_partitions, math.ceil(input_bytes / partition_bytes))
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * MB, min_partitions: int = 8, max_partitions: int = 20_000) -> dict[str, str]:
+    partitions = min(max_partitions, max(min_partitions, math.ceil(input_bytes / partition_bytes)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

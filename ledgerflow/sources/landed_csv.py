@@ -32,10 +32,12 @@ from ledgerflow.schema import TRANSACTIONS
 # Tokens a cell may hold to mean "no value".
 NULL_TOKENS = ("", "NULL")
 
-# One field after a separating comma: a quoted field (with "" as an escaped
-# quote) or a run of anything but commas.  Lines get a leading comma first so
-# every field, the first and empty ones included, is one non-empty match.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a separating comma: any mix of quoted parts (with "" as an
+# escaped quote), other text and lone quotes.  Lines get a leading comma first so
+# every field, the first and empty ones included, is one non-empty match.  The
+# possessive quantifiers keep the matcher's stack flat on very long cells.
+FIELD_PATTERN = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
+QUOTED_PART = r'"((?:[^"]++|"")*+)"'
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
@@ -69,7 +71,9 @@ def relative_path(path: Column, root: str) -> Column:
     """Path of a listed file below ``root``, decoded from its URI form."""
     marker = _path_part(root).rstrip("/") + "/"
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substring_index(decoded, marker, -1)
+    plain = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
+    at = F.instr(plain, marker)
+    return F.when(at > 0, F.substring(plain, at + len(marker), F.length(plain))).otherwise(plain)
 
 
 def line_source_columns() -> list[Column]:
@@ -136,7 +140,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, r"\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), "^\ufeff", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -145,8 +149,7 @@ def split_fields(text: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^".*"$') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+            F.contains(f, F.lit('"')), F.replace(F.regexp_replace(f, QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
         ).otherwise(f),
     )
 
@@ -187,7 +190,7 @@ class ParsedCsv:
         """Malformed lines with file_name, line_no, line (carriage return removed) and reason."""
         bad = self.classified.where(F.col("reason").isNotNull())
         return locate(bad, self.offsets, self.folder).select(
-            "file_name", "line_no", F.regexp_replace(F.col("line"), r"\r$", "").alias("line"), "reason"
+            "file_name", "line_no", F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"), "reason"
         )
 
 
@@ -235,7 +238,8 @@ def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS, header_or
         position = [F.get(F.col("__positions"), i) for i in range(len(schema.fields))]
     else:
         raise ValueError(f"unknown header order {header_order!r}")
-    kept = kept.withColumn("__fields", split_fields(F.col("__text")))
+    # A generated column: filters on what is derived from it cannot copy the split below it.
+    kept = kept.select("*", F.inline(F.array(F.struct(split_fields(F.col("__text")).alias("__fields")))))
     typed, oks = [], []
     for i, field in enumerate(schema.fields):
         value, ok = _parse_cell(_cell(F.col("__fields"), position[i]), field.dataType)

@@ -1,8 +1,7 @@
 """Parquet tables as sources and sinks: read, replace, append, skip when empty.
 
 A table is a folder of Parquet files.  Replacing a table is Spark's
-``overwrite`` save mode; the frame written must not read the same folder,
-so callers materialize such results first (see ``ledgerflow.plans.loads``).
+``overwrite`` save mode, from rows that were written aside first.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerflow.storage import new_work_dir
+
 log = logging.getLogger("ledgerflow.tables")
 
 
@@ -48,7 +49,9 @@ class ParquetTable:
     def exists(self, spark: SparkSession) -> bool:
         try:
             spark.read.format(self.format).schema(self.schema).load(self.path).schema
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         return True
 
@@ -64,8 +67,13 @@ class ParquetTable:
         return writer
 
     def replace(self, df: DataFrame) -> None:
-        """Replace the whole content with ``df``."""
-        self._writer(df, "overwrite").save(self.path)
+        """Replace the whole content with ``df``.
+
+        ``df`` is computed and written aside first, so that a failure in it leaves
+        the old rows in place; only the copying of finished rows replaces them.
+        """
+        complete = stage(df.sparkSession, df.select(*self.schema.fieldNames()), new_work_dir(df.sparkSession, "replacement"))
+        self._writer(complete, "overwrite").save(self.path)
 
     def append(self, df: DataFrame) -> None:
         """Add the rows of ``df``; existing rows are untouched, nothing is merged."""

@@ -11,6 +11,8 @@ two concurrent loads of the same name would both read the same mark.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,16 @@ from ledgerflow.sources.tables import ParquetTable
 MARK_COLUMNS = tuple(MARKS.fieldNames())
 
 # Spark types a mark value may be stored as, and how its text is read back.
-VALUE_TYPES = {"int": int, "bigint": int, "long": int, "double": float, "string": str}
+VALUE_TYPES = {
+    "int": int,
+    "bigint": int,
+    "long": int,
+    "double": float,
+    "string": str,
+    "decimal": Decimal,
+    "date": date.fromisoformat,
+    "timestamp": datetime.fromisoformat,
+}
 
 
 def current_marks(marks: DataFrame) -> DataFrame:
@@ -54,9 +65,10 @@ def type_name_of(value) -> str:
         raise ValueError("a mark cannot be boolean")
     if isinstance(value, int):
         return "int"
-    if isinstance(value, float):
-        return "double"
-    return "string"
+    for kind, name in ((float, "double"), (Decimal, "decimal"), (datetime, "timestamp"), (date, "date"), (str, "string")):
+        if isinstance(value, kind):
+            return name
+    raise ValueError(f"a mark cannot be a {type(value).__name__}")
 
 
 @dataclass

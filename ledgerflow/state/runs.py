@@ -94,16 +94,18 @@ def run_tracked(spark: SparkSession, log: RunLog, task_id: str, kind: str, job:
     mark untouched then.
     """
     log.record(spark, task_id, 1, "pending", kind)
-    log.record(spark, task_id, 2, "running", kind)
-    spark.addTag(task_id)
+    tag = task_id.replace(",", "_")  # tags cannot hold commas
     started = time.monotonic()
     try:
-        result = job()
+        log.record(spark, task_id, 2, "running", kind)
+        spark.addTag(tag)
+        try:
+            result = job()
+        finally:
+            spark.removeTag(tag)
     except Exception as exc:
         log.record(spark, task_id, 3, "failed", kind, error=str(exc))
         raise
-    finally:
-        spark.removeTag(task_id)
     duration = round(max(time.monotonic() - started, 0.0), 2)
     finished = datetime.now().isoformat()
     log.record(spark, task_id, 3, "completed", kind, execution_time_sec=duration, finished_at=finished)

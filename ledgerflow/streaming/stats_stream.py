@@ -16,6 +16,8 @@ way: a replayed micro-batch overwrites what its first attempt wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,6 +39,7 @@ def _run(writer, trigger_available_now: bool, timeout_sec: float | None):
         raise query.exception()
     if finished is False:
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_sec} seconds; a restart goes on where it stopped")
     return query
 
 
@@ -129,11 +132,13 @@ def run_csv_quality_stream(
         numbered = with_row_ids(batch).persist()
         try:
             parsed = parse_numbered(numbered, folder)
+            parsed = replace(parsed, classified=parsed.classified.persist())
             rows = parsed.rows
             rows.where(R.gate()).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
             rejected_rows(rows).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
             parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
+            parsed.classified.unpersist()
             numbered.unpersist()
 
     writer = (

@@ -81,7 +81,7 @@ def test_scale_settings_grow_with_the_input():
     small = scale_settings(10 * 1024 * 1024)
     huge = scale_settings(100 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 8
-    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert int(huge["spark.sql.shuffle.partitions"]) == 20000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
