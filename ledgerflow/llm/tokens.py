@@ -13,7 +13,8 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+#: Known words are kept in two generations of at most this size; words in use move to the newer one.
+CACHED_WORDS = 400_000
 
 #: Lower-casing keeps these characters' number and form, and the two splits below agree on them.
 PLAIN = re.compile("[\t-\r -~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ–-…€]*")
@@ -38,6 +39,7 @@ class WordTokenizer:
         # Python shows the pattern with its backslashes doubled.
         self.plain = SPLIT.replace("\\", "\\\\") in str(self.splitter) or SPLIT in str(self.splitter)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.mapped: dict[str, bytes] = {}
 
     def _encode(self, mapped: str) -> bytes:
@@ -46,11 +48,14 @@ class WordTokenizer:
     def _learn(self, words: list[str]) -> None:
         new = {word for word in words if word not in self.words}
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
+            self.older, self.words = self.words, {}
             new = set(words)
         for word in new:
-            mapped = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            self.words[word] = self._encode(mapped)
+            known = self.older.get(word)
+            if known is None:
+                mapped = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                known = self._encode(mapped)
+            self.words[word] = known
 
     def pieces(self, text: str) -> list[bytes]:
         if self.added_split and self.added_split.search(text):
