@@ -108,19 +108,17 @@ def _same_row(left: str, right: str):
     return cond
 
 
-def append_new_rows(spark: SparkSession, table, new_rows: DataFrame) -> None:
-    """Append each distinct new row once, unless an equal row is already stored.
+def unseen_rows(spark: SparkSession, table, new_rows: DataFrame) -> DataFrame:
+    """Each distinct new row without an equal one in ``table``, as a written table.
 
     Equality covers all columns with NULL equal to NULL and NaN equal to NaN.
-    Only stored rows equal to some new row can block an append, so they are
-    found first with a semi join whose build side is the de-duplicated new
-    rows: when the new rows are small, AQE broadcasts them and the stored
-    table is filtered where it is read instead of being shuffled whole.  The
-    anti join then runs between the new rows and those few matches, after
-    the matches are de-duplicated (a row stored many times counts once; AQE
-    splits a skewed semi-join partition when it falls back to sort-merge).  The
-    result is staged before the append so the table is not read while it
-    is written.
+    Only stored rows equal to some new row matter, so they are found first with a
+    semi join whose build side is the de-duplicated new rows: when the new rows are
+    small, AQE broadcasts them and the stored table is filtered where it is read
+    instead of being shuffled whole.  The anti join then runs between the new rows
+    and those few matches, after the matches are de-duplicated (a row stored many
+    times counts once; AQE splits a skewed semi-join partition when it falls back
+    to sort-merge).
     """
     existing = table.read(spark).select(*TRANSACTION_COLUMNS).alias("old")
     distinct_new = new_rows.select(*TRANSACTION_COLUMNS).dropDuplicates()
@@ -129,4 +127,9 @@ def append_new_rows(spark: SparkSession, table, new_rows: DataFrame) -> None:
     fresh = distinct_new.alias("n").join(matches.alias("m"), _same_row("n", "m"), "left_anti")
     staged = new_work_dir(spark, "new-rows")
     fresh.write.parquet(staged)
-    table.append(spark.read.schema(TRANSACTIONS).parquet(staged))
+    return spark.read.schema(TRANSACTIONS).parquet(staged)
+
+
+def append_new_rows(spark: SparkSession, table, new_rows: DataFrame) -> None:
+    """Append each distinct new row once, unless an equal row is already stored."""
+    table.append(unseen_rows(spark, table, new_rows))
