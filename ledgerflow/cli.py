@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 import uuid
 
@@ -24,6 +25,7 @@ from ledgerflow.plans import ingest as I
 from ledgerflow.plans import loads as L
 from ledgerflow.plans.reports import audit_windows
 from ledgerflow.schema import TRANSACTIONS
+from ledgerflow.sources.jdbc import JdbcTable, column_max
 from ledgerflow.sources.landed_csv import QUARANTINE
 from ledgerflow.sources.tables import ParquetTable, parquet_column_max, stage
 from ledgerflow.state import runs as RH
@@ -36,14 +38,20 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
     for kind in ("full", "incremental"):
         p = sub.add_parser(kind, help=f"{kind} load of fraud statistics")
-        p.add_argument("--source", required=True, help="Parquet transactions table")
-        p.add_argument("--target", required=True, help="Parquet statistics table")
+        p.add_argument("--source", required=True, help="transactions table: a Parquet folder, or a table of --source-url")
+        p.add_argument("--target", required=True, help="statistics table: a Parquet folder, or a table of --target-url")
+        p.add_argument("--source-url", default=None, help="JDBC URL of the database that holds the source")
+        p.add_argument("--target-url", default=None, help="JDBC URL of the database that holds the target")
+        p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE",
+                       help="JDBC option, e.g. driver=...; a value env:NAME is read from that environment variable")
+        p.add_argument("--partition-column", default=None, help="numeric source column by which a database is read in parallel")
+        p.add_argument("--mark-column", default="step", help="source column that tells new rows")
         p.add_argument("--marks", required=True, help="Parquet mark store")
         p.add_argument("--runs", required=True, help="Parquet runs table")
         p.add_argument("--mark-name", default=L.DEFAULT_MARK)
         p.add_argument("--task-id", default=None)
         if kind == "full":
-            p.add_argument("--sync-mark", action="store_true", help="commit the step mark after the load")
+            p.add_argument("--sync-mark", action="store_true", help="commit the highest mark after the load")
     p = sub.add_parser("ingest", help="landed CSV files into the transactions table")
     p.add_argument("--landing", required=True, help="folder of landed CSV files")
     p.add_argument("--table", required=True, help="Parquet transactions table")
@@ -67,19 +75,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _jdbc_options(pairs: list[str]) -> dict[str, str]:
+    options = dict(pair.split("=", 1) for pair in pairs)
+    return {key: os.environ[value[4:]] if value.startswith("env:") else value for key, value in options.items()}
+
+
 def _load(spark: SparkSession, args) -> int:
     task_id = args.task_id or str(uuid.uuid4())
-    source = spark.read.schema(TRANSACTIONS).parquet(args.source)
-    target = L.parquet_stats_target(args.target)
+    options = _jdbc_options(args.jdbc_option)
+    target = JdbcTable(args.target_url, args.target, options, num_partitions=1) if args.target_url else L.parquet_stats_target(args.target)
     marks = MarkStore(args.marks)
 
+    def highest_mark():
+        if args.source_url:
+            return column_max(spark, args.source_url, args.source, args.mark_column, options)
+        return parquet_column_max(spark, args.source, args.mark_column)
+
     def job():
+        if args.source_url:
+            source = JdbcTable(args.source_url, args.source, options, args.partition_column).read(spark)
+        elif args.mark_column in TRANSACTIONS.fieldNames():
+            source = spark.read.schema(TRANSACTIONS).parquet(args.source)
+        else:
+            source = spark.read.parquet(args.source)
+        mark = args.mark_column if args.mark_column.isidentifier() else f"`{args.mark_column}`"
         if args.command == "full":
-            return L.full_load(spark, source, target, marks, sync_mark=args.sync_mark, mark_name=args.mark_name, task_id=task_id)
-        return L.incremental_load(
-            spark, source, target, marks, args.mark_name, task_id=task_id,
-            hi_query=lambda: parquet_column_max(spark, args.source, "step"),
-        )
+            return L.full_load(spark, source, target, marks, args.sync_mark, args.mark_name, mark, task_id)
+        return L.incremental_load(spark, source, target, marks, args.mark_name, mark, task_id, hi_query=highest_mark)
 
     try:
         result = RH.run_tracked(spark, RH.RunLog(args.runs), task_id, args.command, job)

@@ -51,13 +51,13 @@ def rank_by_fraud_rate(stats: DataFrame) -> DataFrame:
     return stats.select("type", "fraud_percentage", F.row_number().over(order).alias("position"))
 
 
-def per_type_load_counts(df: DataFrame, keys: Sequence[str] = ("type",)) -> DataFrame:
+def per_type_load_counts(df: DataFrame, keys: Sequence[str] = ("type",), mark: str = "step") -> DataFrame:
     """One pass over the unfiltered source: rows read and the valid-row measures per group.
 
     ``rows_read`` counts every row, ``amount_count`` only valid ones; the
     other measures ignore invalid rows through ``when``.  Groups without a
-    valid row keep ``amount_count`` 0.  ``max_step`` is the largest step of
-    the group before cleansing, so a load can pin its mark from the same scan.
+    valid row keep ``amount_count`` 0.  ``max_mark`` is the largest value of the
+    expression ``mark`` before cleansing, so a load can pin its mark from the same scan.
     """
     valid = R.is_valid()
     return df.groupBy(*keys).agg(
@@ -66,7 +66,7 @@ def per_type_load_counts(df: DataFrame, keys: Sequence[str] = ("type",)) -> Data
         F.round(F.sum(F.when(valid, F.col("amount"))), 2).alias("total_amount"),
         F.round(F.avg(F.when(valid, F.col("isFraud"))) * 100, 2).alias("fraud_percentage"),
         F.sum(F.when(valid, F.col("isFraud"))).cast("bigint").alias("fraud_count"),
-        F.max("step").alias("max_step"),
+        F.max(F.expr(mark)).alias("max_mark"),
     )
 
 

@@ -67,10 +67,10 @@ def scan_window(source: DataFrame, column: str, lo, hi) -> DataFrame:
     return source.where(window_filter(column, lo, hi))
 
 
-def stage_load_counts(spark: SparkSession, source: DataFrame, name: str) -> DataFrame:
+def stage_load_counts(spark: SparkSession, source: DataFrame, name: str, mark: str = "step") -> DataFrame:
     """Compute the per-type counts of ``source`` once and keep them as a written table."""
     path = new_work_dir(spark, name)
-    per_type_load_counts(source).write.parquet(path)
+    per_type_load_counts(source, mark=mark).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -99,7 +99,7 @@ def full_load(
     of ``expression`` over the whole source is committed after the write (or
     skip), so a following incremental load does not count the rows again.
     """
-    counts = stage_load_counts(spark, source, "full-load")
+    counts = stage_load_counts(spark, source, "full-load", expression if sync_mark else "step")
     summary = _summary(counts)
     batch = stats_from_load_counts(counts)
     write = write_unless_empty(target, batch, "replace", rows=summary["groups"])
@@ -107,7 +107,7 @@ def full_load(
     if sync_mark:
         if marks is None:
             raise ValueError("sync_mark needs a mark store")
-        hi = counts.agg(F.max("max_step")).collect()[0][0] if expression == "step" else _max_of(source, expression)
+        hi = _max_of(counts, "max_mark")
         if hi is not None:
             mark = marks.commit(spark, mark_name, expression, hi, task_id, summary["rows_read"])
     return LoadResult(

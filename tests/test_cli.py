@@ -2,10 +2,14 @@
 
 import json
 import os
+import uuid
 
 from edge_rows import row
+from pyspark.sql import functions as F
+
 from ledgerflow import cli
 from ledgerflow.schema import TRANSACTIONS
+from ledgerflow.sources.jdbc import JdbcTable
 
 
 def test_full_then_incremental_then_history(spark, scratch_dir, capsys):
@@ -52,3 +56,26 @@ def test_audit_and_rollup(spark, scratch_dir, capsys):
     assert cli.main(["rollup", "--target", paths["target"], "--output", paths["rolled"]]) == 0
     rolled = spark.read.parquet(paths["rolled"]).collect()
     assert [(r.type, r.amount_count) for r in rolled] == [("TRANSFER", 3)]
+
+
+def test_loads_between_database_tables_by_a_chosen_mark(spark, scratch_dir, capsys, monkeypatch):
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex};create=true"
+    monkeypatch.setenv("MADE_UP_DRIVER", driver)
+    source = JdbcTable(url, "TXNS", {"driver": driver})
+
+    def batch(*days):
+        rows = spark.createDataFrame([row({"step": 1}) for _ in days], TRANSACTIONS).limit(1)
+        return rows.withColumn("posted", F.explode(F.array(*[F.lit(day).cast("timestamp") for day in days])))
+
+    source.replace(batch("2024-01-01 10:00:00.000001", "2024-01-02 00:00:00"))
+    common = ["--source-url", url, "--source", "TXNS", "--target-url", url, "--target", "STATS", "--jdbc-option", "driver=env:MADE_UP_DRIVER",
+              "--mark-column", "posted", "--mark-name", "posted", "--marks", os.path.join(scratch_dir, "marks"), "--runs", os.path.join(scratch_dir, "runs")]
+    assert cli.main(["full", *common, "--sync-mark"]) == 0
+    source.append(batch("2024-01-02 00:00:00.000001"))
+    assert cli.main(["incremental", *common]) == 0
+    assert cli.main(["incremental", *common]) == 0
+    out = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(o["status"], o["rows_read"], o["skipped"]) for o in out] == [("completed", 2, False), ("completed", 1, False), ("completed", 0, True)]
+    stored = JdbcTable(url, "STATS", {"driver": driver}).read(spark).collect()
+    assert sorted(r.amount_count for r in stored) == [1, 2]
