@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schema import TRANSACTION_COLUMNS, TRANSACTIONS
 from ledgerflow.sources.landed_csv import ParsedCsv, read_transactions_csv
-from ledgerflow.sources.tables import ParquetTable
+from ledgerflow.sources.tables import ParquetTable, stage
 from ledgerflow.storage import new_work_dir
 
 log = logging.getLogger("ledgerflow.ingest")
@@ -59,8 +59,7 @@ def ingest_csv(
 
     ``mode`` is ``overwrite`` (the table's old content is gone) or ``append``
     (no deduplication: the same files appended twice are there twice).
-    ``header_order="per_file"`` reads each file's columns in its header's
-    order (see ``landed_csv.classify``).
+    ``header_order="per_file"`` maps each file's columns by its own header (see ``landed_csv.classify``).
     """
     parsed: ParsedCsv = read_transactions_csv(spark, folder, header_order=header_order)
     rows = cap_rows(parsed.rows, limit_rows).select(*TRANSACTION_COLUMNS)
@@ -112,22 +111,22 @@ def unseen_rows(spark: SparkSession, table, new_rows: DataFrame) -> DataFrame:
     """Each distinct new row without an equal one in ``table``, as a written table.
 
     Equality covers all columns with NULL equal to NULL and NaN equal to NaN.
-    Only stored rows equal to some new row matter, so they are found first with a
-    semi join whose build side is the de-duplicated new rows: when the new rows are
-    small, AQE broadcasts them and the stored table is filtered where it is read
-    instead of being shuffled whole.  The anti join then runs between the new rows
-    and those few matches, after the matches are de-duplicated (a row stored many
-    times counts once; AQE splits a skewed semi-join partition when it falls back
-    to sort-merge).
+    Equal rows have equal hashes, so the stored table is first asked for the new
+    rows' hashes only, which ships eight bytes a row.  Whole rows are compared only
+    where a hash is found; these are few unless much is delivered twice.
     """
-    existing = table.read(spark).select(*TRANSACTION_COLUMNS).alias("old")
-    distinct_new = new_rows.select(*TRANSACTION_COLUMNS).dropDuplicates()
-    # Stored copies of one row collapse map-side before they meet the new rows again.
-    matches = existing.join(distinct_new.alias("new"), _same_row("old", "new"), "left_semi").dropDuplicates()
-    fresh = distinct_new.alias("n").join(matches.alias("m"), _same_row("n", "m"), "left_anti")
-    staged = new_work_dir(spark, "new-rows")
-    fresh.write.parquet(staged)
-    return spark.read.schema(TRANSACTIONS).parquet(staged)
+    row_hash = F.xxhash64(*TRANSACTION_COLUMNS).alias("__hash")
+    distinct_new = new_rows.select(*TRANSACTION_COLUMNS).dropDuplicates().select("*", row_hash)
+    arrived = stage(spark, distinct_new, new_work_dir(spark, "arrived-rows"))
+    existing = table.read(spark).select(*TRANSACTION_COLUMNS)
+    # Copies of a stored row collapse in their task, before the hashes are shuffled.
+    stored_hashes = existing.select(row_hash).distinct()
+    known = stage(spark, arrived.select("__hash").join(stored_hashes, "__hash", "left_semi").distinct(), new_work_dir(spark, "known-hashes"))
+    doubtful = arrived.join(known, "__hash", "left_semi")
+    stored = existing.select("*", row_hash).join(known, "__hash", "left_semi").dropDuplicates()
+    same = _same_row("n", "m") & (F.col("n.__hash") == F.col("m.__hash"))
+    fresh = arrived.join(known, "__hash", "left_anti").union(doubtful.alias("n").join(stored.alias("m"), same, "left_anti"))
+    return stage(spark, fresh.select(*TRANSACTION_COLUMNS), new_work_dir(spark, "new-rows"))
 
 
 def append_new_rows(spark: SparkSession, table, new_rows: DataFrame) -> None:

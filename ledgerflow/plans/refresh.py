@@ -1,4 +1,4 @@
-"""Daily statistics that stay right when rows arrive late."""
+"""Statistics tables that are updated in part: by day when rows arrive late, by type when a batch is merged."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import derive as D
-from ledgerflow.operators.stats import fraud_stats_by
+from ledgerflow.operators.stats import fraud_stats_by, merge_stats
 from ledgerflow.plans.ingest import unseen_rows
 from ledgerflow.schema import FRAUD_STATS
 from ledgerflow.sources.tables import ParquetTable, stage
 from ledgerflow.storage import new_work_dir
 
 DAILY_STATS = T.StructType([T.StructField("transaction_day", T.LongType()), *FRAUD_STATS.fields])
+TYPE_STATS = T.StructType([*FRAUD_STATS.fields, T.StructField("type_key", T.StringType())])
 
 
 def daily_stats_table(path: str) -> ParquetTable:
@@ -40,3 +41,25 @@ def refresh_daily_stats(spark: SparkSession, table: ParquetTable, target: Parque
     target.replace_partitions(stats)
     table.append(fresh)
     return touched
+
+
+def type_stats_table(path: str) -> ParquetTable:
+    """Fraud statistics with one row per type, each stored by its ``type_key``."""
+    return ParquetTable(path, TYPE_STATS, partition_by=("type_key",))
+
+
+def with_type_key(stats: DataFrame) -> DataFrame:
+    """Add a folder name for each type: of fixed length, and different for NULL and empty text."""
+    return stats.withColumn("type_key", F.coalesce(F.sha2("type", 256), F.lit("null")))
+
+
+def upsert_stats(spark: SparkSession, target: ParquetTable, batch: DataFrame) -> None:
+    """Merge ``batch``, one row per type, into ``target``: only the types in the batch are rewritten.
+
+    Merging the same batch again adds it again.
+    """
+    batch = stage(spark, with_type_key(batch), new_work_dir(spark, "batch"))
+    touched = target.read(spark).join(batch.select("type_key"), "type_key", "left_semi")
+    merged = merge_stats(touched.drop("type_key"), batch.drop("type_key"))
+    # Stored first, as the merge reads what is about to be replaced.
+    target.replace_partitions(stage(spark, with_type_key(merged), new_work_dir(spark, "merged")))

@@ -22,6 +22,7 @@ non-empty cell parses as its column's type.  Empty cells and ``NULL`` are NULL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -195,24 +196,21 @@ class ParsedCsv:
 
 
 def file_headers(numbered: DataFrame, schema: T.StructType = TRANSACTIONS) -> DataFrame:
-    """One row per file: its first line and, when that line names the schema's columns in
-    some order, the position of each schema column in it (else the declared positions).
-
-    Reads only what the first split of each file holds; the result has one
-    row per file.
+    """One row per file: its first non-empty line, how many fields that has, and the position
+    of each schema column in it (ASCII case ignored, the first if named twice, NULL if missing).
     """
-    first = numbered.where(F.col("__block") == 0).groupBy("__path").agg(
-        F.min_by("line", "__id").alias("__first")
-    )
-    header = split_fields(clean_line(F.col("__first")))
-    names = [f.name for f in schema.fields]
-    is_permutation = (F.size(header) == len(names)) & (
-        F.array_sort(header) == F.array_sort(F.array(*[F.lit(n) for n in names]))
+    lines = numbered.select("__path", "__block", "__id", clean_line(F.col("line")).alias("__text"))
+    first = lines.where(F.col("__text") != "").groupBy("__path").agg(
+        F.min_by("__text", F.struct("__block", "__id")).alias("__header_text")
     )
-    positions = F.array(
-        *[F.when(is_permutation, F.array_position(header, n) - 1).otherwise(F.lit(i)) for i, n in enumerate(names)]
+    named = first.withColumn("__names", split_fields(F.translate("__header_text", ascii_uppercase, ascii_lowercase)))
+    positions = [F.array_position("__names", f.name.lower()) for f in schema.fields]
+    return named.select(
+        "__path",
+        "__header_text",
+        F.size("__names").alias("__width"),
+        F.array(*[F.when(p > 0, (p - 1).cast("int")) for p in positions]).alias("__positions"),
     )
-    return first.select("__path", clean_line(F.col("__first")).alias("__header_text"), positions.alias("__positions"))
 
 
 def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS, header_order: str = "declared") -> DataFrame:
@@ -222,20 +220,21 @@ def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS, header_or
     the field count is wrong, else ``bad_value`` when some cell does not
     parse as its column's type.  With ``header_order="declared"`` every
     file's columns are in the schema's order (one map-only pass).  With
-    ``"per_file"`` each file's first line gives its column order, at the
-    cost of a pass over each file's first split and a join with a table of
-    one row per file.
+    ``"per_file"`` each file's first non-empty line names its columns, in any
+    order: columns that it lacks are NULL, unknown ones are ignored, and every
+    line needs as many fields as it has.  That costs another pass over the
+    lines and a join with a table of one row per file.
     """
     text = clean_line(F.col("line"))
     if header_order == "declared":
         kept = numbered.withColumn("__text", text).where(
             (F.col("__text") != "") & (F.col("__text") != header_line(schema))
         )
-        position = [F.lit(i) for i in range(len(schema.fields))]
+        position, width = [F.lit(i) for i in range(len(schema.fields))], F.lit(len(schema.fields))
     elif header_order == "per_file":
         kept = numbered.join(file_headers(numbered, schema), "__path").withColumn("__text", text)
         kept = kept.where((F.col("__text") != "") & (F.col("__text") != F.col("__header_text")))
-        position = [F.get(F.col("__positions"), i) for i in range(len(schema.fields))]
+        position, width = [F.get(F.col("__positions"), i) for i in range(len(schema.fields))], F.col("__width")
     else:
         raise ValueError(f"unknown header order {header_order!r}")
     # A generated column: filters on what is derived from it cannot copy the split below it.
@@ -248,7 +247,7 @@ def classify(numbered: DataFrame, schema: T.StructType = TRANSACTIONS, header_or
     all_ok = oks[0]
     for ok in oks[1:]:
         all_ok = all_ok & ok
-    width_ok = F.size("__fields") == len(schema.fields)
+    width_ok = F.size("__fields") == width
     reason = F.when(~width_ok, F.lit("field_count")).when(~all_ok, F.lit("bad_value"))
     return kept.select(
         "__path", "__block", "__id", "line", reason.alias("reason"), F.struct(*typed).alias("row")

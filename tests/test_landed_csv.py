@@ -113,3 +113,15 @@ def test_columns_follow_each_files_header_when_asked(spark, scratch_dir):
     declared = C.read_transactions_csv(spark, folder)
     assert declared.rows.count() == 1 and declared.quarantine.count() == 2
 
+
+def test_files_may_lack_columns_or_have_others(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "partners")
+    os.makedirs(folder)
+    # A made-up feed: a blank line first, names in upper case, an unknown column, most columns missing.
+    lines = ["", "\ufeffCHANNEL,AMOUNT,TYPE,AMOUNT\r", "web,10.5,PAYMENT,x\r", "CHANNEL,AMOUNT,TYPE,AMOUNT", "web,10.5,PAYMENT", "web,ten,PAYMENT,1"]
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join(lines))
+    parsed = C.read_transactions_csv(spark, folder, header_order="per_file")
+    (found,) = parsed.rows.collect()
+    assert {name: value for name, value in found.asDict().items() if value is not None} == {"type": "PAYMENT", "amount": 10.5}
+    assert sorted((r.line_no, r.reason) for r in parsed.quarantine.collect()) == [(5, "field_count"), (6, "bad_value")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from edge_rows import row
 from ledgerflow.plans import ingest as I
 from ledgerflow.plans import loads as L
+from ledgerflow.plans import refresh as RF
 from ledgerflow.schema import FRAUD_STATS, TRANSACTIONS
 from ledgerflow.sources import landed_csv as C
 from ledgerflow.sources.tables import ParquetTable
@@ -110,3 +111,16 @@ def test_run_ids_may_hold_commas(spark, scratch_dir):
     log = R.RunLog(os.path.join(scratch_dir, "runs"))
     R.run_tracked(spark, log, "a,b", "full", lambda: None)
     assert [r.status for r in R.latest_states(log.read(spark)).collect()] == ["completed"]
+
+
+def test_a_merged_batch_rewrites_only_its_own_types(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "by-type")
+    target = RF.type_stats_table(path)
+    old = [("A", 4, 10.0, 25.0, 1), (None, 1, 1.0, 0.0, 0), ("", 1, 2.0, 0.0, 0)]
+    target.replace(RF.with_type_key(spark.createDataFrame(old, FRAUD_STATS)))
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+    before = files()
+    RF.upsert_stats(spark, target, spark.createDataFrame([(None, 1, 0.5, 100.0, 1), ("B", 1, 3.0, 0.0, 0)], FRAUD_STATS))
+    stored = {tuple(r) for r in target.read(spark).select(*FRAUD_STATS.fieldNames()).collect()}
+    assert stored == {("A", 4, 10.0, 25.0, 1), (None, 2, 1.5, 50.0, 1), ("", 1, 2.0, 0.0, 0), ("B", 1, 3.0, 0.0, 0)}
+    assert len(before & files()) == 2
