@@ -9,6 +9,7 @@ punctuation between words make no difference.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,12 +72,18 @@ class Notice:
                 else:
                     near.append((max(0, start - self.errors - 1), min(len(words), end + self.errors + 1)))
                 at = words.find(seed, at + 1)
-        found = set(exact)
+        exact, misspelt = sorted(exact), set()
         for low, high in near if self.errors else []:
             match = self.pattern.search(words, low, high)
-            if match and sum(match.fuzzy_counts) and not any(a < match.end() and match.start() < b for a, b, _ in found):
-                found.add((match.start(), match.end(), sum(match.fuzzy_counts)))
-        return sorted(found)
+            if match and sum(match.fuzzy_counts):
+                misspelt.add((match.start(), match.end(), sum(match.fuzzy_counts)))
+        apart, free = [], 0  # of places that overlap, exact ones count, then the first
+        for start, end, errors in sorted(misspelt):
+            before = bisect_left(exact, (end,))
+            if start >= free and not (before and exact[before - 1][1] > start):
+                apart.append((start, end, errors))
+                free = end
+        return sorted(exact + apart)
 
 
 def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, letters_per_error: int = 10) -> DataFrame:
@@ -96,12 +103,13 @@ def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, letter
             own = (text or b"").translate(TO_WORDS).split()
             words = b" %s " % b" ".join(own)
             counts.append(len(own))
-            matches = []
-            for notice in wanted:
-                for start, end, errors in notice.places(words):
-                    first = words.count(b" ", 0, start) - 1
-                    here = words[start:end].decode(errors="replace")
-                    matches.append((notice.label, notice.text.decode(), here, first, first + here.strip().count(" "), errors))
+            places = sorted((place, i) for i, notice in enumerate(wanted) for place in notice.places(words))
+            matches, at, first = [], 0, -1
+            for (start, end, errors), i in places:
+                first += words.count(b" ", at, start)
+                at = start
+                here = words[start:end].decode(errors="replace")
+                matches.append((wanted[i].label, wanted[i].text.decode(), here, first, first + here.strip().count(" "), errors))
             found.append(sorted(matches, key=lambda m: (m[3], m[4], m[0])))
         names = MATCH.fieldNames()
         kind = pa.list_(pa.struct(list(zip(names, (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int32())))))

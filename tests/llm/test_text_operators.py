@@ -136,6 +136,8 @@ def test_license_notices(spark, nothing):
     rows = [(1, None), (2, "MIT License. mit\n license"), (3, "the mitt license, GENERAL  public.License"), (4, "smith license"), (5, "x " * 9_999 + "Apache license")]
     found = {r.doc_id: [(m.label, m.errors, m.first_word) for m in r.notices] for r in licenses.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {1: [], 2: [("mit", 0, 0), ("mit", 0, 2)], 3: [("mit", 1, 1), ("gpl", 0, 3)], 4: [], 5: [("apache", 0, 9_999)]}
+    many = licenses.find_notices(spark.createDataFrame([(1, "mit license mit licence " * 40_000)], SCHEMA)).first().notices
+    assert [(m.first_word, m.last_word, m.errors) for m in many] == [(2 * i, 2 * i + 1, i % 2) for i in range(80_000)]
     assert licenses.find_notices(nothing).count() == 0
 
 
