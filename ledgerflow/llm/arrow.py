@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -23,7 +23,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches holding at most ``limit`` bytes of ``column``, or one row."""
+    """The same rows in batches holding at most ``limit`` bytes of ``column``, or one row.
+
+    Memory of batches that are done goes back to the system, as Python workers
+    live on between tasks, next to those of other stages.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0)
         total, start = np.cumsum(lengths.to_numpy(zero_copy_only=False)), 0
@@ -32,6 +36,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             end = max(start + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()
 
 
 def add_columns(df: DataFrame, fields: T.StructType, compute: Callable[[pa.RecordBatch], list], text: str = "text") -> DataFrame:

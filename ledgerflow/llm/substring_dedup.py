@@ -32,6 +32,8 @@ ANCHOR = 8
 SKETCH_ROWS = 2
 SKETCH_CELLS = 1 << 27
 CELLS_PER_BLOCK = 1 << 16
+#: Text whose windows are sent together; less makes more and smaller messages.
+MESSAGE_BYTES = 4 << 20
 NO_ANCHOR = np.iinfo(U64).max
 
 
@@ -148,7 +150,7 @@ def repeated_windows(documents: DataFrame, bits, window: int, anchor: int, shard
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = bits.value
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", MESSAGE_BYTES):
             _, _, words, hashes = _hashed(batch)
             valid = np.flatnonzero(sequence_starts(words, window))
             valid = valid[may_repeat(sketch, window_anchors(hashes, words, window, anchor)[valid])]
