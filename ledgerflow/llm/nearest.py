@@ -1,37 +1,30 @@
-"""Approximate nearest neighbours along several Hilbert curves.
+"""Exact nearest neighbours: every query is compared with every vector.
 
-Each ordering projects the vectors onto a few random directions and sorts them
-along a shifted Hilbert curve, on which neighbours in space are often neighbours
-in order.  Every ordering is cut into blocks of equal size.  A query looks through
-its own block and the two beside it in every ordering, and the best of what it
-finds are merged.  Distances are always those of the original vectors.
+Vectors without structure in many dimensions have no shortcut: to find nine in ten of
+their neighbours, an index has to look at most of the table.  So queries and vectors
+are packed into blocks, and each task compares blocks of queries with its part of the
+vectors.  A matrix product gives a lower bound of each distance; only pairs whose
+bound is within the nearest found so far are measured, on the original vectors.
 
-Recall depends on how much structure the vectors have: more ``orderings`` and
-larger ``block`` find more and compare more.
+Work grows with queries times vectors.
 """
 
 from __future__ import annotations
 
-from math import erf
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.sources.tables import stage
 from ledgerflow.storage import new_work_dir
 
-ORDERINGS = 24
-BLOCK = 1_000
-PROJECTED = 8
-BITS = 6
-#: The spread of projected values is estimated from at most so many vectors.
-SAMPLE = 10_000
-#: Leading bits of a position, by which an ordering is dealt out for ranking.
-COARSE_BITS = 14
-
-_normal = np.array([0.5 * (1 + erf(x / 2**0.5)) for x in np.linspace(-5, 5, 2001)])
+#: Vectors in a block, and the most bytes they may have.
+BLOCK = 2_048
+BLOCK_BYTES = 1 << 20
 
 
 def hilbert_positions(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -72,10 +65,45 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(
-    spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 10, orderings: int = ORDERINGS, block: int = BLOCK
-) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``k`` nearest other vectors found, by Euclidean distance.
+def in_blocks(vectors: DataFrame, dimensions: int, kind: type, block: int) -> DataFrame:
+    """Blocks of at most ``block`` vectors, as bytes, from rows of (id, embedding)."""
+    block = max(1, min(block, BLOCK_BYTES // (dimensions * np.dtype(kind).itemsize)))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, block):
+                ids, rows = batch.slice(start, block).columns
+                packed = [ids.to_numpy().tobytes(), matrix(rows, dimensions).astype(kind).tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()) for part in packed], names=["ids", "rows"])
+
+    return vectors.mapInArrow(pack, "ids binary, rows binary")
+
+
+def improve(ids: np.ndarray, scores: np.ndarray, wanted: np.ndarray, others: np.ndarray, there: np.ndarray) -> None:
+    """Put nearer vectors of a block into the nearest found so far, one row of ``ids`` and ``scores`` a query.
+
+    Places not yet taken have the score NaN, which is within no bound and sorts last.
+    """
+    # The share taken off the squares exceeds all rounding errors of the product and of the distances.
+    error = 4 * (wanted.shape[1] + 4) * np.finfo(float).eps
+    squares = np.square(wanted).sum(1)[:, None] + np.square(there).sum(1)
+    bounds = (1 - error) * squares - 2 * (wanted @ there.T)
+    places = ids.shape[1]
+    for query in np.flatnonzero((~(bounds > np.square(scores[:, -1:]))).any(1)):
+        measure = lambda rows: np.sqrt(np.square(there[rows] - wanted[query]).sum(1))
+        bound = bounds[query]
+        close = np.flatnonzero(~(bound > np.square(scores[query, -1])))
+        if len(close) > places:
+            likely = close[np.argpartition(bound[close], places - 1)[:places]]
+            close = close[~(bound[close] > np.square(measure(likely).max()))]
+        all_ids = np.concatenate([ids[query], others[close]])
+        all_scores = np.concatenate([scores[query], measure(close)])
+        best = np.lexsort((all_ids, all_scores))[:places]
+        ids[query], scores[query] = all_ids[best], all_scores[best]
+
+
+def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 10, block: int = BLOCK) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's ``k`` nearest other vectors, by Euclidean distance.
 
     ``vectors`` has an integer ``vec_id`` and an array ``embedding``; ``is_query``
     chooses the queries among its rows.  Equal distances are ranked by ``vec_id``.
@@ -95,66 +123,32 @@ def nearest_vectors(
     same = Window.partitionBy("embedding")
     points = known.withColumn("copy", F.row_number().over(same.orderBy("vec_id"))).filter(F.col("copy") <= k + 1)
     asked = known.filter("is_query").groupBy("embedding").agg(F.min("vec_id").alias("first_query"))
-    points = stage(spark, points.select("vec_id", "embedding"), new_work_dir(spark, "points"))
+    kind = np.float32 if isinstance(known.schema["embedding"].dataType.elementType, T.FloatType) else np.float64
+    points = in_blocks(points.select("vec_id", "embedding"), dimensions, kind, block)
+    points = stage(spark, points, new_work_dir(spark, "points"))
     asked = stage(spark, asked, new_work_dir(spark, "queries"))
+    queries = in_blocks(asked.select("first_query", "embedding"), dimensions, kind, block)
+    queries = stage(spark, queries.toDF("query_ids", "query_rows"), new_work_dir(spark, "query-blocks"))
 
-    sample = np.array([row[0] for row in points.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").collect()], float)
-    random = np.random.default_rng(1)
-    width = min(PROJECTED, dimensions)
-    axes = [np.linalg.qr(random.standard_normal((dimensions, width)))[0] for _ in range(orderings)]
-    shifts = random.random((orderings, width)) / 4
-    middle = sample.mean(0) if len(sample) else np.zeros(dimensions)
-    spreads = [np.maximum(((sample - middle) @ a).std(0), 1e-12) for a in axes]
-
-    def positions(batches):
-        """A position in every ordering for each vector."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest of the task's vectors for each of its queries."""
+        found = {}
         for batch in batches:
-            rows = matrix(batch["embedding"], dimensions) - middle
-            for number in range(orderings):
-                value = rows @ axes[number] / spreads[number]
-                even = _normal[np.clip((value + 5) * 200, 0, 2000).astype(int)]
-                cells = np.minimum((even * 0.75 + shifts[number]) * (1 << BITS), (1 << BITS) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number, np.int32)), batch[batch.schema.names[0]], pa.array(hilbert_positions(cells, BITS))],
-                    names=["ordering", "id", "position"],
+            for row in range(batch.num_rows):
+                names, wanted, others, there = (
+                    np.frombuffer(column[row].as_buffer(), of) for column, of in zip(batch.columns, (np.int64, kind) * 2)
                 )
-
-    placed = points.mapInArrow(positions, "ordering int, id long, position long")
-    # Rank along each ordering: coarse ranges of the curve are ranked apart and follow each other.
-    placed = stage(spark, placed.withColumn("range", F.shiftright("position", width * BITS - min(width * BITS, COARSE_BITS))), new_work_dir(spark, "positions"))
-    counts = placed.groupBy("ordering", "range").agg(F.count("*").alias("rows"))
-    before = F.sum("rows").over(Window.partitionBy("ordering").orderBy("range")) - F.col("rows")
-    firsts = counts.select("ordering", "range", before.alias("first"))
-    own = F.row_number().over(Window.partitionBy("ordering", "range").orderBy("position", "id")) - 1
-    ranked = placed.withColumn("own", own).join(firsts, ["ordering", "range"])
-    ranked = ranked.select("id", "ordering", F.floor((F.col("first") + F.col("own")) / block).cast("int").alias("block"))
-    ranked = stage(spark, ranked, new_work_dir(spark, "blocks"))
-
-    data = ranked.join(points, ranked.id == points.vec_id).select("ordering", "block", "vec_id", "embedding", F.lit(False).alias("asks"))
-    # A query stands where the first of its equals stands.
-    leader = points.groupBy("embedding").agg(F.min("vec_id").alias("id"))
-    queries = asked.join(leader, "embedding").join(ranked, "id")
-    beside = F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)]))
-    queries = queries.select("ordering", beside.alias("block"), F.col("first_query").alias("vec_id"), "embedding", F.lit(True).alias("asks"))
-
-    def search(table: pa.Table) -> pa.Table:
-        asks, ids = table["asks"].to_numpy(), table["vec_id"].to_numpy()
-        rows = matrix(table["embedding"], dimensions)
-        wanted, there = rows[asks], rows[~asks]
-        names, others = ids[asks], ids[~asks]
-        out = {"query": [], "vec_id": [], "score": []}
-        for name, vector in zip(names if len(there) else [], wanted):
-            score = np.sqrt(np.square(there - vector).sum(1))
-            close = np.flatnonzero(score <= np.partition(score, min(k, len(score) - 1))[min(k, len(score) - 1)])
-            close = close[np.lexsort((others[close], score[close]))][: k + 1]
-            out["query"].append(np.full(len(close), name))
-            out["vec_id"].append(others[close])
-            out["score"].append(score[close])
-        kinds = {"query": np.int64, "vec_id": np.int64, "score": float}
-        return pa.table({c: np.concatenate([np.empty(0, kinds[c]), *parts]).astype(kinds[c]) for c, parts in out.items()})
-
-    found = data.union(queries).groupBy("ordering", "block").applyInArrow(search, "query long, vec_id long, score double")
-    found = found.groupBy("query", "vec_id").agg(F.min("score").alias("score"))
+                if names[0] not in found:
+                    found[names[0]] = names, np.zeros((len(names), k + 1), np.int64), np.full((len(names), k + 1), np.nan)
+                wanted, there = (rows.reshape(-1, dimensions).astype(float) for rows in (wanted, there))
+                improve(*found[names[0]][1:], wanted, others, there)
+        for names, ids, scores in found.values():
+            taken = ~np.isnan(scores)
+            columns = [np.repeat(names, taken.sum(1)), ids[taken], scores[taken]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query", "vec_id", "score"])
+
+    pairs = queries.crossJoin(points).select("query_ids", "query_rows", "ids", "rows")
+    found = pairs.mapInArrow(search, "query long, vec_id long, score double")
     best = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
     found = found.withColumn("place", best).filter(F.col("place") <= k + 1).drop("place")
     every = known.filter("is_query").select(F.col("vec_id").alias("query_id"), "embedding").join(asked, "embedding").select("query_id", F.col("first_query").alias("query"))

@@ -56,6 +56,20 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+def exact_neighbours(vectors, query, k=10):
+    distance = np.sqrt(np.square(vectors - vectors[query]).sum(1))
+    distance[query] = np.inf
+    return list(np.lexsort((np.arange(len(vectors)), distance))[:k])
+
+
+def test_no_neighbour_is_lost_in_a_table_much_larger_than_a_block(spark):
+    vectors = np.random.default_rng(3).standard_normal((20_000, 64))
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found = nearest_vectors(spark, table, F.col("vec_id") % 500 == 0, block=50).toPandas().sort_values("rank")
+    for query in range(0, 20_000, 500):
+        assert list(found[found.query_id == query].vec_id) == exact_neighbours(vectors, query)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults and texts are made up for the test.
     rng = random.Random(4)
