@@ -70,6 +70,16 @@ def test_no_neighbour_is_lost_in_a_table_much_larger_than_a_block(spark):
         assert list(found[found.query_id == query].vec_id) == exact_neighbours(vectors, query)
 
 
+def test_neighbours_within_a_dense_group(spark):
+    random = np.random.default_rng(5)
+    vectors = random.standard_normal((6_000, 16))
+    vectors[::3] = vectors[0] + 1e-9 * random.standard_normal((2_000, 16))
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    found = nearest_vectors(spark, table, F.col("vec_id") % 300 == 0, block=50).toPandas().sort_values("rank")
+    for query in range(0, 6_000, 300):
+        assert list(found[found.query_id == query].vec_id) == exact_neighbours(vectors, query)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults and texts are made up for the test.
     rng = random.Random(4)
