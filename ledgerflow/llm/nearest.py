@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,16 +66,19 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def in_blocks(vectors: DataFrame, dimensions: int, kind: type, block: int) -> DataFrame:
-    """Blocks of at most ``block`` vectors, as bytes, from rows of (id, embedding)."""
-    block = max(1, min(block, BLOCK_BYTES // (dimensions * np.dtype(kind).itemsize)))
+def in_blocks(vectors: DataFrame, kind: type, block: int) -> DataFrame:
+    """Blocks of at most ``block`` vectors of one length, as bytes, from rows of (id, embedding)."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                ids, rows = batch.slice(start, block).columns
-                packed = [ids.to_numpy().tobytes(), matrix(rows, dimensions).astype(kind).tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()) for part in packed], names=["ids", "rows"])
+            lengths = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths):
+                alike = batch.filter(pa.array(lengths == length))
+                most = max(1, min(block, BLOCK_BYTES // (int(length) * np.dtype(kind).itemsize)))
+                for start in range(0, alike.num_rows, most):
+                    ids, rows = alike.slice(start, most).columns
+                    packed = [ids.to_numpy().tobytes(), matrix(rows, length).astype(kind).tobytes()]
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.binary()) for part in packed], names=["ids", "rows"])
 
     return vectors.mapInArrow(pack, "ids binary, rows binary")
 
@@ -108,26 +112,22 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k
     ``vectors`` has an integer ``vec_id`` and an array ``embedding``; ``is_query``
     chooses the queries among its rows.  Equal distances are ranked by ``vec_id``.
     Vectors that are null, zero or hold null or non-finite components take no part,
-    nor do rows without an id or with fewer components than the longest.  A table
-    with no more than ``k`` others gives all of them.
+    nor do rows without an id.  Vectors of different lengths are never neighbours.
+    A query with no more than ``k`` others of its length gets all of them.
     """
     known = vectors.filter(is_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     known = known.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    schema = "query_id long, rank int, vec_id long, score double"
-    dimensions = known.agg(F.max(F.size("embedding"))).first()[0]
-    if dimensions is None:
-        return spark.createDataFrame([], schema)
-    known = known.filter(F.size("embedding") == dimensions).dropDuplicates(["vec_id"])
+    known = known.dropDuplicates(["vec_id"])
     # Of equal vectors only the k + 1 with the smallest ids can be among the nearest of any query;
     # equal queries are searched for once.
     same = Window.partitionBy("embedding")
     points = known.withColumn("copy", F.row_number().over(same.orderBy("vec_id"))).filter(F.col("copy") <= k + 1)
     asked = known.filter("is_query").groupBy("embedding").agg(F.min("vec_id").alias("first_query"))
     kind = np.float32 if isinstance(known.schema["embedding"].dataType.elementType, T.FloatType) else np.float64
-    points = in_blocks(points.select("vec_id", "embedding"), dimensions, kind, block)
+    points = in_blocks(points.select("vec_id", "embedding"), kind, block)
     points = stage(spark, points, new_work_dir(spark, "points"))
     asked = stage(spark, asked, new_work_dir(spark, "queries"))
-    queries = in_blocks(asked.select("first_query", "embedding"), dimensions, kind, block)
+    queries = in_blocks(asked.select("first_query", "embedding"), kind, block)
     queries = stage(spark, queries.toDF("query_ids", "query_rows"), new_work_dir(spark, "query-blocks"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +138,11 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: Column, k
                 names, wanted, others, there = (
                     np.frombuffer(column[row].as_buffer(), of) for column, of in zip(batch.columns, (np.int64, kind) * 2)
                 )
+                wanted, there = wanted.reshape(len(names), -1).astype(float), there.reshape(len(others), -1).astype(float)
+                if wanted.shape[1] != there.shape[1]:
+                    continue
                 if names[0] not in found:
                     found[names[0]] = names, np.zeros((len(names), k + 1), np.int64), np.full((len(names), k + 1), np.nan)
-                wanted, there = (rows.reshape(-1, dimensions).astype(float) for rows in (wanted, there))
                 improve(*found[names[0]][1:], wanted, others, there)
         for names, ids, scores in found.values():
             taken = ~np.isnan(scores)

@@ -80,6 +80,14 @@ def test_neighbours_within_a_dense_group(spark):
         assert list(found[found.query_id == query].vec_id) == exact_neighbours(vectors, query)
 
 
+def test_vectors_of_other_lengths_are_searched_apart(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(5)] + [(10, [0.0, 1.0, 2.0]), (11, [1.0, 1.0, 2.0]), (12, [1.0] * 4)]
+    found = nearest_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=2)
+    near = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
+    assert [near[0, 1], near[0, 2], near[4, 1], near[4, 2], near[10, 1], near[11, 1]] == [1, 2, 3, 2, 11, 10]
+    assert len(near) == 12
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults and texts are made up for the test.
     rng = random.Random(4)
