@@ -198,8 +198,7 @@ def is_contaminated(n_words: Column, n_hit: Column, share: int = 20) -> Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: int = 20) -> DataFrame:
     """The documents of which less than one word in ``share`` stands in a benchmark match, with their own columns."""
-    names = {name.lower() for name in documents.columns}
-    if names & {"n_words", "matches"}:
-        raise ValueError("documents must not have columns named n_words or matches here")
-    found = find_benchmark_matches(documents, benchmark, window)
-    return found.filter(~is_contaminated(F.col("n_words"), words_hit(F.col("matches")), share)).select(*documents.columns)
+    own = [name if name == "text" else f"_own_{number}" for number, name in enumerate(documents.columns)]
+    found = find_benchmark_matches(documents.toDF(*own), benchmark, window)
+    clean = found.filter(~is_contaminated(F.col("n_words"), words_hit(F.col("matches")), share))
+    return clean.select(*own).toDF(*documents.columns)

@@ -78,6 +78,11 @@ def test_benchmark_matches(spark, documents, nothing, block_bytes):
     assert {r.doc_id: (r.n_words, r.hit, {m.item_id for m in r.matches}) for r in found.collect()} == expected
     assert D.drop_contaminated(nothing, benchmark).count() == 0
     assert D.find_benchmark_matches(documents, benchmark.limit(0)).filter("size(matches) > 0").count() == 0
+    clean = {i for i, (n_words, hit, _) in expected.items() if hit == 0 or hit * 20 < n_words}
+    named_alike = documents.withColumn("n_words", F.lit("own")).withColumn("Matches", F.lit(7))
+    kept = D.drop_contaminated(named_alike, benchmark)
+    assert kept.columns == named_alike.columns
+    assert {(r.doc_id, r.n_words, r.Matches) for r in kept.collect()} == {(i, "own", 7) for i in clean}
 
 
 def test_near_duplicate_groups(spark, documents, nothing):
