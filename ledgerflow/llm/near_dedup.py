@@ -190,10 +190,20 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``documents`` without those that a document with a smaller id is a near duplicate of, directly or through others."""
-    gone = near_duplicate_groups(spark, documents, percent).filter(~F.col("kept")).select("doc_id").distinct()
+    """One row of each group of near duplicates in ``documents``, directly or through others: one with the smallest id.
+
+    Rows that share an id are judged each by its own text.  Rows without an id stay.
+    """
+    columns, key = documents.columns, "doc_id"
+    if not documents.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        # Numbers in the order of the ids tell the rows apart; they are written, so that they stay the same.
+        ordered = documents.orderBy(F.col("doc_id").cast("long"), F.xxhash64("text"))
+        key = "_row"
+        documents = stage(spark, ordered.withColumn(key, F.monotonically_increasing_id()), new_work_dir(spark, "numbered"))
+    judged = documents.select(F.when(F.col("doc_id").isNotNull(), F.col(key)).alias("doc_id"), "text")
+    gone = near_duplicate_groups(spark, judged, percent).filter(~F.col("kept")).select(F.col("doc_id").alias(key)).distinct()
     gone = stage(spark, gone, new_work_dir(spark, "duplicates"))
     # Most texts stay where they are; only those that may have to go meet the list of ids.
-    marked = mark_possible(documents, "doc_id", gone)
+    marked = mark_possible(documents, key, gone)
     staying, doubtful = (marked.filter(F.col("_possible") == possible).drop("_possible") for possible in (False, True))
-    return staying.union(doubtful.join(gone, "doc_id", "left_anti").select(*documents.columns))
+    return staying.select(*columns).union(doubtful.join(gone, key, "left_anti").select(*columns))

@@ -103,6 +103,13 @@ def test_near_duplicate_groups(spark, documents, nothing):
     assert near_dedup.near_duplicate_groups(spark, nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    first, clean, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, first), (1, first), (2, first + " more"), (2, clean), (3, other), (3, other), (None, other)]
+    kept = near_dedup.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, other), (1, first), (2, clean), (3, other)]
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
     base = [f"w{i}" for i in range(100)]
