@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontamination import find_benchmark_matches, is_contaminated, words_hit
+from ledgerflow.llm.fill_in_middle import rearrange, restore
 from ledgerflow.llm.licenses import find_notices
+from ledgerflow.llm.merkle import COLUMNS, build_manifest, folded_root, row_digest, siblings
 from ledgerflow.llm.near_dedup import near_duplicate_groups
 from ledgerflow.llm.nearest import nearest_vectors
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.sharding import shard_documents
+from ledgerflow.llm.simhash import simhash_groups
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
 from ledgerflow.llm.token_counts import count_tokens
 from ledgerflow.llm.toxicity import fit_toxicity
@@ -118,3 +121,27 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     return nearest_vectors(spark, read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of those that differ from it in few bits."""
+    return simhash_groups(spark, texts(spark, data_dir))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    made = rearrange(texts(spark, data_dir))
+    restored = restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's proof in the manifest, and whether it holds after capitals were lost in a third of the texts."""
+    damaged = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, damaged).otherwise(F.col("text"))
+    documents = read_table(spark, data_dir, "documents")
+    documents = documents.select(*COLUMNS, row_digest([found if name == "text" else F.col(name) for name in COLUMNS]).alias("found_leaf"))
+    proofs = build_manifest(spark, documents, keep=("doc_id", "found_leaf"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), folded_root(F.col("found_leaf"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
