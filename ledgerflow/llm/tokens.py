@@ -14,7 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Known words are kept in two generations of at most this size; words in use move to the newer one.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 #: Lower-casing keeps these characters' number and form, and the two splits below agree on them.
 PLAIN = re.compile("[\t-\r -~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ–-…€]*")

@@ -153,6 +153,17 @@ def test_license_notices(spark, nothing):
     assert licenses.find_notices(nothing).count() == 0
 
 
+def test_copies_share_a_shard_unless_they_exceed_it(spark):
+    copies = {0: 300, 1: 90, 2: 90, 3: 40, 4: 7}  # of texts that are 100 bytes long with their ids
+    rows = [(10_000 * text + i, f"{text:092}") for text, n in copies.items() for i in range(n)]
+    rows += [(100_000 + i, f"{i:092}") for i in range(10, 483)]
+    placed = sharding.shard_documents(spark, spark.createDataFrame(rows, SCHEMA), 10).toPandas()
+    assert placed.groupby("text_crc32").shard.nunique().loc[lambda n: n > 1].size == 1
+    assert placed[placed.doc_id < 10_000].shard.nunique() in (3, 4)
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 10 and sizes.max() - sizes.min() < 0.2 * sizes.mean()
+
+
 def test_shards_are_even_and_numbered(spark, nothing):
     rows = [(i, f"{i % 50:03d} " * (1 + i % 7)) for i in range(2_000)] + [(5_000, None)]
     placed = sharding.shard_documents(spark, spark.createDataFrame(rows, SCHEMA), 5).toPandas()
