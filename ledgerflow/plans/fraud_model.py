@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.profile import KNOWN_TYPES
 from ledgerflow.operators.quality import quality_gate
 from ledgerflow.plans.reports import transactions
 from ledgerflow.storage import new_work_dir
@@ -41,12 +42,12 @@ def _features() -> dict[str, Column]:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Missing values, NaN included, become -1; infinite ones the largest number in use."""
+    """Missing values, NaN included, become -1; infinite ones the largest number in use; unknown types count as one."""
     def plain(value: Column) -> Column:
         value = value.cast("double")
         return F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.coalesce(F.nanvl(value, F.lit(-1.0)), F.lit(-1.0))))
 
-    return rows.withColumns({name: plain(value) for name, value in _features().items()} | {"f_type": F.coalesce("type", F.lit(""))})
+    return rows.withColumns({name: plain(value) for name, value in _features().items()} | {"f_type": F.when(F.col("type").isin(*KNOWN_TYPES), F.col("type")).otherwise("")})
 
 
 def train_fraud_model(labelled: DataFrame, path: str, trees: int = 40, depth: int = 8) -> bool:

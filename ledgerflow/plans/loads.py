@@ -17,17 +17,18 @@ the write and the commit replays the batch (at-least-once), which
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.stats import per_type_load_counts, stage_counts, stats_from_load_counts
 from ledgerflow.schema import FRAUD_STATS, STATS_COLUMNS
 from ledgerflow.sources.tables import ParquetTable, WriteResult, write_unless_empty
-from ledgerflow.state.marks import MarkStore, parse_value, type_name_of
+from ledgerflow.sources.versions import VersionedTable
+from ledgerflow.state.marks import ConcurrentLoadError, MarkStore, parse_value, type_name_of
 from ledgerflow.storage import new_work_dir
 
 DEFAULT_MARK = "money_txns_step_mark"
@@ -51,12 +52,17 @@ class LoadResult:
         return self.rows_read - self.rows_valid
 
 
+def _literal(value):
+    """A point in time names its zone, so that an hour that a clock change repeats stays clear."""
+    return F.lit(value.astimezone() if isinstance(value, datetime) else value)
+
+
 def window_filter(column: str, lo, hi):
     """``lo < column <= hi``, or ``column <= hi`` when ``lo`` is None; NULLs never match."""
     col = F.expr(column)
-    cond = col <= F.lit(hi)
+    cond = col <= _literal(hi)
     if lo is not None:
-        cond = (col > F.lit(lo)) & cond
+        cond = (col > _literal(lo)) & cond
     return cond
 
 
@@ -124,10 +130,6 @@ def _max_of(source: DataFrame, expression: str):
     return source.agg(F.max(F.expr(expression))).collect()[0][0]
 
 
-class ConcurrentLoadError(RuntimeError):
-    """Another run committed the same mark while this load ran."""
-
-
 @dataclass
 class IncrementalLoad:
     """One incremental run, split into its steps so each can be observed.
@@ -136,9 +138,10 @@ class IncrementalLoad:
     statistics and appends them; ``commit`` appends the new mark.  ``run``
     does all three in order.  The mark only moves after a completed write
     or skip.  ``hi_query`` computes ``hi`` another way than a MAX over the
-    source, e.g. from Parquet footers (``parquet_column_max``).  One writer
-    per mark name is expected; a commit that finds the mark moved since
-    ``prepare`` raises ``ConcurrentLoadError`` instead of appending.
+    source, e.g. from Parquet footers (``parquet_column_max``).  Several loads
+    may run at once: a commit that finds the mark moved since ``prepare`` raises
+    ``ConcurrentLoadError`` instead.  With ``ReplaySafeStats`` as the target,
+    readers never see the refused load's rows.
     """
 
     spark: SparkSession
@@ -174,8 +177,9 @@ class IncrementalLoad:
             type_name_of(value)  # a mark that cannot be stored must fail before rows are appended
         counts = stage_load_counts(self.spark, self.window(), "incremental-load")
         self.summary = _summary(counts)
+        target = self.target.after(self.base_seq) if isinstance(self.target, ReplaySafeStats) else self.target
         self.write_result = write_unless_empty(
-            self.target, self.batch_rows(counts), "append", rows=self.summary["groups"]
+            target, self.batch_rows(counts), "append", rows=self.summary["groups"]
         )
         return self.write_result
 
@@ -189,12 +193,6 @@ class IncrementalLoad:
     def commit(self) -> dict | None:
         if self.write_result is None:
             raise RuntimeError("commit before write: the mark only moves after the write")
-        current = self.marks.current_row(self.spark, self.mark_name)
-        seen = None if current is None else current["seq"]
-        if seen != self.base_seq:
-            raise ConcurrentLoadError(
-                f"mark {self.mark_name!r} moved from seq {self.base_seq} to {seen} during this load"
-            )
         value = self.new_mark()
         if value is None:
             return None
@@ -206,6 +204,8 @@ class IncrementalLoad:
             self.task_id,
             self.summary["rows_read"],
             value_type=type_name_of(value),
+            unless_moved=True,
+            base_seq=self.base_seq,
         )
 
     def run(self) -> LoadResult:
@@ -246,6 +246,7 @@ TAGGED_STATS = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("load_type", T.StringType()),
         T.StructField("written_at", T.TimestampType()),
+        T.StructField("after_seq", T.LongType()),
     ]
 )
 
@@ -255,8 +256,8 @@ class ReplaySafeStats:
     """A statistics table whose batches carry their run id and time of writing.
 
     Writers append every batch, full loads included.  Readers see an
-    incremental batch only when its run committed a mark, and of a run that
-    was retried under one id only the last batch written.  A full load needs
+    incremental batch only when its run committed the mark that follows the one
+    it read, and of a run that was retried under one id only the last such batch.  A full load needs
     no mark: its rows appear in one write, and they hide everything written
     before.  Untagged rows (``run_id`` NULL) are legacy batches and count as
     committed before any tagged run.  Hidden batches stay stored.
@@ -265,10 +266,15 @@ class ReplaySafeStats:
     path: str
     run_id: str | None = None
     load_type: str = "incremental"
+    base_seq: int | None = None
 
     @property
-    def table(self) -> ParquetTable:
-        return ParquetTable(self.path, TAGGED_STATS)
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.path, TAGGED_STATS)
+
+    def after(self, base_seq: int | None) -> "ReplaySafeStats":
+        """The same table for a load that read the mark with ``base_seq``."""
+        return replace(self, base_seq=base_seq)
 
     def for_run(self, run_id: str, load_type: str) -> "ReplaySafeStats":
         return ReplaySafeStats(self.path, run_id, load_type)
@@ -279,6 +285,7 @@ class ReplaySafeStats:
             F.lit(self.run_id).cast("string").alias("run_id"),
             F.lit(self.load_type).alias("load_type"),
             F.lit(datetime.now(timezone.utc)).alias("written_at"),
+            F.lit(self.base_seq or 0).cast("long").alias("after_seq"),
         )
 
     def append(self, df: DataFrame) -> None:
@@ -294,10 +301,12 @@ class ReplaySafeStats:
     def visible(self, spark: SparkSession, marks: DataFrame) -> DataFrame:
         """The last batch of every committed run, from the latest full load on."""
         rows = self.read_all(spark)
-        committed = marks.select(F.col("task_id").alias("run_id")).where("run_id is not null").distinct()
-        last = rows.groupBy("run_id").agg(F.max("written_at").alias("last_written"))
-        last = last.join(committed.withColumn("committed", F.lit(True)), "run_id", "left")
-        shown = rows.join(last, "run_id").where((F.col("written_at") == F.col("last_written")) & (F.col("committed") | (F.col("load_type") == "full")))
+        before = F.lag("seq", 1, 0).over(Window.partitionBy("name").orderBy("seq"))
+        commits = marks.select("name", "seq", "task_id").distinct().select(F.col("task_id").alias("run_id"), before.alias("after_seq"))
+        committed = commits.where("run_id is not null").distinct().withColumn("committed", F.lit(True))
+        attempt = ["run_id", "after_seq"]
+        last = rows.groupBy(*attempt).agg(F.max("written_at").alias("last_written")).join(committed, attempt, "left")
+        shown = rows.join(last, attempt).where((F.col("written_at") == F.col("last_written")) & (F.col("committed") | (F.col("load_type") == "full")))
         last_full = shown.where(F.col("load_type") == "full").agg(F.max("written_at")).collect()[0][0]
         if last_full is None:
             return shown.select(*STATS_COLUMNS).union(rows.where(F.col("run_id").isNull()).select(*STATS_COLUMNS))

@@ -18,7 +18,8 @@ from ledgerflow.operators import profile as P
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import stats as S
 from ledgerflow.schema import TRANSACTION_COLUMNS, TRANSACTIONS
-from ledgerflow.sources.tables import ParquetTable, read_table
+from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.versions import VersionedTable
 from ledgerflow.state import marks as HM
 from ledgerflow.state import runs as RH
 from ledgerflow.storage import new_work_dir
@@ -201,7 +202,7 @@ def daily_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     a filter on the day prunes to its folder.
     """
     enriched = enriched_transactions(spark, data_dir)
-    table = ParquetTable(new_work_dir(spark, "daily"), enriched.schema, partition_by=("transaction_day",))
+    table = VersionedTable(new_work_dir(spark, "daily"), enriched.schema, partition_by=("transaction_day",))
     table.replace(enriched)
     return table.read(spark)
 

@@ -4,24 +4,46 @@ Every commit appends one row ``(name, seq, expression, value, value_type,
 task_id, rows_read)``; nothing is updated or deleted.  The current mark of a
 name is the row with the highest ``seq`` for that exact name, never the
 largest value text.  Values are stored as text with their type so that any
-orderable column can carry a mark.  One writer per mark name is assumed:
-two concurrent loads of the same name would both read the same mark.
+orderable column can carry a mark; points in time are stored in UTC.
+
+A commit is a file named by its ``seq`` that only one writer can create.  So
+loads that commit at the same moment get different numbers, and a load whose mark
+another one moved meanwhile is refused.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schema import MARKS
+from ledgerflow.sources.commits import CommitLog
 from ledgerflow.sources.tables import ParquetTable
 
 MARK_COLUMNS = tuple(MARKS.fieldNames())
 
+
+class ConcurrentLoadError(RuntimeError):
+    """Another run committed the same mark while this load ran."""
+
+
+def _local_time(text: str) -> datetime:
+    """A point in time as Spark returns it: in this process's zone, without naming it."""
+    value = datetime.fromisoformat(text)
+    return value if value.tzinfo is None else value.astimezone().replace(tzinfo=None)
+
+
+def value_text(value) -> str | None:
+    """How a mark's value is stored."""
+    if isinstance(value, datetime):
+        return value.astimezone(timezone.utc).isoformat()
+    return None if value is None else str(value)
+
+
 # Spark types a mark value may be stored as, and how its text is read back.
 VALUE_TYPES = {
     "int": int,
@@ -31,7 +53,7 @@ VALUE_TYPES = {
     "string": str,
     "decimal": Decimal,
     "date": date.fromisoformat,
-    "timestamp": datetime.fromisoformat,
+    "timestamp": _local_time,
 }
 
 
@@ -73,7 +95,7 @@ def type_name_of(value) -> str:
 
 @dataclass
 class MarkStore:
-    """The mark table at ``path``."""
+    """The marks at ``path``: commit files, next to a table of marks from elsewhere if there is one."""
 
     path: str
 
@@ -81,8 +103,15 @@ class MarkStore:
     def table(self) -> ParquetTable:
         return ParquetTable(self.path, MARKS)
 
+    @property
+    def log(self) -> CommitLog:
+        return CommitLog(f"{self.path}/_commits")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark)
+        stored, commits = self.table.read(spark), self.log.numbers(spark)
+        if not commits:
+            return stored
+        return stored.unionByName(spark.read.schema(MARKS).json([self.log.path_of(seq) for seq in commits]))
 
     def current(self, spark: SparkSession) -> DataFrame:
         return current_marks(self.read(spark))
@@ -97,10 +126,6 @@ class MarkStore:
         row = self.current_row(spark, name)
         return None if row is None else parse_value(row["value"], row["value_type"])
 
-    def next_seq(self, spark: SparkSession) -> int:
-        top = self.read(spark).agg(F.max("seq")).collect()[0][0]
-        return 1 if top is None else int(top) + 1
-
     def commit(
         self,
         spark: SparkSession,
@@ -110,17 +135,27 @@ class MarkStore:
         task_id: str | None,
         rows_read: int | None,
         value_type: str | None = None,
+        unless_moved: bool = False,
+        base_seq: int | None = None,
     ) -> dict:
-        """Append one commit with a seq above every stored seq; returns the row."""
+        """Add one commit with a seq above every stored seq; returns the row.
+
+        With ``unless_moved``, raises ``ConcurrentLoadError`` if the current commit of
+        ``name`` is another than ``base_seq`` (None: there was none).
+        """
         value_type = value_type or type_name_of(value)
-        row = {
-            "name": name,
-            "seq": self.next_seq(spark),
-            "expression": expression,
-            "value": None if value is None else str(value),
-            "value_type": value_type,
-            "task_id": task_id,
-            "rows_read": None if rows_read is None else int(rows_read),
-        }
-        self.table.append(spark.createDataFrame([row], MARKS))
-        return row
+        while True:
+            seen, top = self.read(spark).agg(F.max(F.when(F.col("name") == name, F.col("seq"))), F.max("seq")).first()
+            if unless_moved and seen != base_seq:
+                raise ConcurrentLoadError(f"mark {name!r} moved from seq {base_seq} to {seen} during this load")
+            row = {
+                "name": name,
+                "seq": (top or 0) + 1,
+                "expression": expression,
+                "value": value_text(value),
+                "value_type": value_type,
+                "task_id": task_id,
+                "rows_read": None if rows_read is None else int(rows_read),
+            }
+            if self.log.add(spark, row["seq"], row):
+                return row

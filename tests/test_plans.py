@@ -53,9 +53,9 @@ def test_full_load_reads_the_source_once(spark, sf001, scratch_dir):
     target = L.parquet_stats_target(os.path.join(scratch_dir, "target"))
     original = L.per_type_load_counts
 
-    def counting(df):
+    def counting(df, **options):
         calls.append(df)
-        return original(df)
+        return original(df, **options)
 
     L.per_type_load_counts = counting
     try:
