@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.plans.reports import ROUND2
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, stage
+from ledgerflow.sources.versions import VersionedTable
+from ledgerflow.storage import new_work_dir
 
+RINGS = T.StructType([T.StructField("account", T.StringType()), T.StructField("ring", T.StringType()), T.StructField("ring_accounts", T.LongType())])
 #: Hours within which transferred money must be cashed out to count as a chain.
 CASH_OUT_HOURS = 24
 
@@ -138,3 +142,108 @@ WITH RECURSIVE links AS (
 reached(account, other) AS (SELECT a, a FROM links UNION SELECT r.account, l.b FROM reached r JOIN links l ON l.a = r.other)
 SELECT account, min(other) AS ring, count(*) AS ring_accounts FROM reached GROUP BY account
 """
+
+
+def join_new_frauds(spark: SparkSession, rings: DataFrame, postings: DataFrame) -> DataFrame:
+    """The stored ``rings`` after the frauds in ``postings``, with each account's ``old_ring``, NULL if it was in none.
+
+    Each account of a new link stands for its stored ring, so only the links between
+    rings and new accounts are followed, however large the rings are.  A ring that is
+    joined takes the smallest name.  Postings that were taken in before change nothing.
+    """
+    links = postings.filter("isFraud = 1 and nameOrig is not null and nameDest is not null").select("nameOrig", "nameDest").distinct()
+    links = stage(spark, links, new_work_dir(spark, "new-links"))
+    known = rings.select("account", F.col("ring").alias("old_ring"))
+
+    def by_ring(frame: DataFrame, name: str) -> DataFrame:
+        found = frame.join(known, frame[name] == known["account"], "left")
+        return found.withColumn(name, F.coalesce("old_ring", name)).drop("account", "old_ring")
+
+    joined = connected_components(spark, by_ring(by_ring(links, "nameOrig"), "nameDest").toDF("a", "b"))
+    named = links.select(F.explode(F.array("nameOrig", "nameDest")).alias("account")).distinct()
+    members = known.join(named, "account", "full").withColumn("before", F.coalesce("old_ring", "account"))
+    members = members.join(joined, members["before"] == joined["node"], "left").select("account", F.coalesce("component", "before").alias("ring"), "old_ring")
+    sizes = members.groupBy("ring").agg(F.count("*").alias("ring_accounts"))
+    return members.join(sizes, "ring").select("account", "ring", "ring_accounts", "old_ring")
+
+
+def rings_table(path: str) -> VersionedTable:
+    return VersionedTable(path, RINGS)
+
+
+def refresh_fraud_rings(spark: SparkSession, rings: VersionedTable, postings: DataFrame) -> DataFrame:
+    """Take new ``postings`` into the stored ``rings``; returns the rings with each account's ring before."""
+    refreshed = stage(spark, join_new_frauds(spark, rings.read(spark), postings), new_work_dir(spark, "rings"))
+    rings.replace(refreshed)
+    return refreshed
+
+
+def find_fraud_proximity(spark: SparkSession, ledger: DataFrame, rounds: int = 21) -> DataFrame:
+    """(account, in_fraud, score): how closely transactions connect each account to known fraud.
+
+    A score is half of whether a fraud names the account, plus half of the mean score of
+    the other parties to its transactions: the chance that a walk over transactions,
+    which ends at each account by the toss of a coin, ends at one named in a fraud.  Each
+    round halves what a score can still be off by.  Transactions of the same two accounts
+    are one weighted link.  Rows with a NULL account are left out.
+    """
+    once = ledger.select("txn_id", "nameOrig", "nameDest", "isFraud").filter("nameOrig is not null and nameDest is not null").dropDuplicates(["txn_id"])
+    fraud = F.coalesce(F.col("isFraud") == 1, F.lit(False))
+    pairs = once.groupBy("nameOrig", "nameDest").agg(F.count("*").alias("n"), F.max(fraud).alias("fraud"))
+    there, back = F.struct(F.col("nameOrig").alias("account"), F.col("nameDest").alias("other")), F.struct(F.col("nameDest").alias("account"), F.col("nameOrig").alias("other"))
+    ends = F.when(F.col("nameOrig") == F.col("nameDest"), F.array(there)).otherwise(F.array(there, back))
+    links = pairs.select("n", "fraud", F.inline(ends)).groupBy("account", "other").agg(F.sum("n").alias("n"), F.max("fraud").alias("fraud"))
+    links = stage(spark, links, new_work_dir(spark, "account-links"))
+    accounts = links.groupBy("account").agg(F.max("fraud").alias("in_fraud"), F.sum("n").alias("all"))
+    accounts = stage(spark, accounts, new_work_dir(spark, "accounts"))
+    own = F.col("in_fraud").cast("double")
+    scores = accounts.select("account", own.alias("score"))
+    for _ in range(rounds):
+        near = links.join(scores.withColumnRenamed("account", "other"), "other").groupBy("account").agg(F.sum(F.col("n") * F.col("score")).alias("near"))
+        scores = stage(spark, accounts.join(near, "account").select("account", (own / 2 + F.col("near") / F.col("all") / 2).alias("score")), new_work_dir(spark, "scores"))
+    return accounts.join(scores, "account").select("account", "in_fraud", "score")
+
+
+def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closeness of every account in the ledger to known fraud."""
+    return find_fraud_proximity(spark, read_table(spark, data_dir, "money_ledger"))
+
+
+def close_days(ledger: DataFrame) -> DataFrame:
+    """(account, transaction_day, closing_balance, entries): every account's balance at the end of each day.
+
+    Days run from the account's first entry with a known new balance to the ledger's last
+    day.  A day's entries become one row first, so the busiest account has a row a day.
+    An entry with a NULL balance counts, but leaves the balance as it was.
+    """
+    order = F.struct("step", "txn_id", F.when(F.col("role") == "sender", 0).otherwise(1))
+    known = F.when(F.col("new_balance").isNotNull(), F.struct(order.alias("at"), F.col("new_balance").alias("balance")))
+    entries = account_entries(ledger).filter("step is not null")
+    days = entries.groupBy("account", F.floor(F.col("step") / 24).alias("day")).agg(F.max(known)["balance"].alias("balance"), F.count("*").alias("entries"))
+    last_day = ledger.agg(F.floor(F.max("step") / 24).alias("last_day"))
+    so_far = Window.partitionBy("account").orderBy("day")
+    carried = days.withColumns({"balance": F.last("balance", ignorenulls=True).over(so_far), "next": F.lead("day").over(so_far)})
+    until = F.coalesce(F.col("next") - 1, F.col("last_day"))
+    filled = carried.filter("balance is not null").crossJoin(F.broadcast(last_day))  # one row
+    each = filled.select("account", "day", "balance", "entries", F.explode(F.sequence("day", until)).alias("transaction_day"))
+    own = F.when(F.col("transaction_day") == F.col("day"), F.col("entries")).otherwise(0)
+    return each.select("account", "transaction_day", F.col("balance").alias("closing_balance"), own.cast("long").alias("entries"))
+
+
+def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing balances of every account in the ledger."""
+    return close_days(read_table(spark, data_dir, "money_ledger"))
+
+
+DAILY_CLOSING_BALANCES_SQL = """
+WITH once AS (SELECT DISTINCT ON (txn_id) * FROM money_ledger),
+entries AS (
+  SELECT nameOrig AS account, step, txn_id, 0 AS place, newbalanceOrig AS balance FROM once WHERE nameOrig IS NOT NULL
+  UNION ALL SELECT nameDest, step, txn_id, 1, newbalanceDest FROM once WHERE nameDest IS NOT NULL),
+days AS (SELECT account, step // 24 AS day, arg_max(balance, (step, txn_id, place)) FILTER (balance IS NOT NULL) AS balance, count(*) AS entries FROM entries GROUP BY 1, 2),
+firsts AS (SELECT account, min(day) AS first_day FROM days WHERE balance IS NOT NULL GROUP BY 1),
+grid AS (SELECT account, unnest(range(first_day, (SELECT max(step) // 24 + 1 FROM money_ledger))) AS day FROM firsts)
+SELECT account, CAST(day AS BIGINT) AS transaction_day, last_value(balance IGNORE NULLS) OVER (PARTITION BY account ORDER BY day) AS closing_balance,
+  coalesce(entries, 0) AS entries
+FROM grid LEFT JOIN days USING (account, day)
+"""

@@ -30,7 +30,7 @@ from ledgerflow.sources.landed_csv import line_source_columns, parse_numbered, w
 from ledgerflow.sources.tables import ParquetTable
 
 
-def _run(writer, trigger_available_now: bool, timeout_sec: float | None):
+def run_stream(writer, trigger_available_now: bool, timeout_sec: float | None):
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -75,7 +75,7 @@ def run_stats_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return _run(writer, trigger_available_now, timeout_sec)
+    return run_stream(writer, trigger_available_now, timeout_sec)
 
 
 def run_stats_per_trigger(
@@ -98,7 +98,7 @@ def run_stats_per_trigger(
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(append_batch)
     )
-    return _run(writer, trigger_available_now, timeout_sec)
+    return run_stream(writer, trigger_available_now, timeout_sec)
 
 
 def landed_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -130,23 +130,25 @@ def run_csv_quality_stream(
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = with_row_ids(batch).persist()
+        kept = [numbered]
         try:
             parsed = parse_numbered(numbered, folder)
             parsed = replace(parsed, classified=parsed.classified.persist())
+            kept.append(parsed.classified)
             rows = parsed.rows
             rows.where(R.gate()).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
             rejected_rows(rows).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
             parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
-            parsed.classified.unpersist()
-            numbered.unpersist()
+            for frame in kept:
+                frame.unpersist()
 
     writer = (
         landed_line_stream(spark, folder, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(split_batch)
     )
-    return _run(writer, trigger_available_now, timeout_sec)
+    return run_stream(writer, trigger_available_now, timeout_sec)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType = TRANSACTIONS) -> DataFrame:

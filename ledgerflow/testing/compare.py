@@ -12,6 +12,7 @@ import glob
 import math
 import os
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,8 @@ def _norm(value):
         if math.isnan(value):
             return ("nan",)
         return 0.0 if value == 0 else value
+    if isinstance(value, datetime) and value.tzinfo:  # Spark returns local times without naming the zone
+        return value.astimezone().replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):

@@ -13,6 +13,7 @@ PAIRS = {
     "balance_chain_gaps": (A.balance_chain_gaps, A.BALANCE_CHAIN_GAPS_SQL),
     "transfer_cash_out_chains": (A.transfer_cash_out_chains, A.TRANSFER_CASH_OUT_CHAINS_SQL),
     "fraud_rings": (A.fraud_rings, A.FRAUD_RINGS_SQL),
+    "daily_closing_balances": (A.daily_closing_balances, A.DAILY_CLOSING_BALANCES_SQL),
 }
 LEDGER = (
     "txn_id long, step int, type string, amount double, nameOrig string, oldbalanceOrg double, newbalanceOrig double, "
@@ -76,3 +77,33 @@ def test_long_chains_end_in_one_component(spark):
     found = connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()
     expected = {n: 0 for n in falling} | {n: 1000 for n in shuffled} | {2000: 2000}
     assert {r.node: r.component for r in found} == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_proximity_scores_solve_their_equations(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    once = {r.txn_id: r for r in spark.read.parquet(f"{path}/money_ledger.parquet").collect()}.values()
+    once = [r for r in once if r.nameOrig is not None and r.nameDest is not None]
+    scores = {r.account: r for r in A.fraud_proximity(spark, path).collect()}
+    others, frauds = {}, set()
+    for r in once:
+        others.setdefault(r.nameOrig, []).append(r.nameDest)
+        if r.nameDest != r.nameOrig:
+            others.setdefault(r.nameDest, []).append(r.nameOrig)
+        frauds |= {r.nameOrig, r.nameDest} if r.isFraud == 1 else set()
+    assert set(scores) == set(others) and {a for a, r in scores.items() if r.in_fraud} == frauds
+    exact = dict.fromkeys(others, 0.0)
+    for _ in range(50):
+        exact = {a: (a in frauds) / 2 + sum(exact[b] for b in near) / len(near) / 2 for a, near in others.items()}
+    assert all(r.score == pytest.approx(exact[a], rel=1e-3, abs=1e-6) for a, r in scores.items())
+
+
+def test_new_frauds_join_stored_rings(spark):
+    rings = spark.createDataFrame([("b", "b", 2), ("c", "b", 2), ("e", "e", 1), ("x", "x", 1)], A.RINGS)
+    postings = spark.createDataFrame([("c", "d", 1), ("e", "d", 1), ("a", "e", 1), ("n", "n", 1), ("x", "a", 0), ("x", None, 1)], "nameOrig string, nameDest string, isFraud int")
+    found = {tuple(r) for r in A.join_new_frauds(spark, rings, postings).collect()}
+    assert found == {("a", "a", 5, None), ("b", "a", 5, "b"), ("c", "a", 5, "b"), ("d", "a", 5, None), ("e", "a", 5, "e"), ("n", "n", 1, None), ("x", "x", 1, "x")}
+    again = A.join_new_frauds(spark, spark.createDataFrame([r[:3] for r in found], A.RINGS), postings)
+    assert {r[:3] for r in again.collect()} == {r[:3] for r in found}
