@@ -64,14 +64,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     rules = rules.filter("rule_host is not null and rule_path is not null").groupBy("rule_host", "rule_path").agg(F.min("verdict").alias("verdict"))
     rules = rules.withColumn("rule", F.concat("rule_host", "rule_path"))
-    # One row: the list's length and the lengths of its paths, which URLs' paths are cut to.
-    length, cuts = rules.agg(F.count("*"), F.collect_set(F.length("rule_path"))).first()
+    # One row: the list's length, the lengths of its paths and the number of labels in its hosts, which URLs are cut to.
+    label_count = F.size(F.split("rule_host", r"\."))
+    length, cuts, depths = rules.agg(F.count("*"), F.collect_set(F.length("rule_path")), F.collect_set(label_count)).first()
     words = min(MAX_WORDS, 1 << max(6, (length // 4).bit_length()))
 
     others = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     pages = pages.select(*others, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    fitting_depths = F.filter(F.array(*[F.lit(n) for n in sorted(depths)]).cast("array<int>"), lambda n: n <= F.size(labels))
+    hosts = F.transform(fitting_depths, lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."))
     paths = F.filter(F.array(*[F.lit(n) for n in sorted(cuts)]).cast("array<int>"), lambda n: n <= F.length("path"))
     keys = (
         pages.select("host", "path")

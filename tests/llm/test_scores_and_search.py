@@ -30,6 +30,12 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_with_many_labels(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "net/x"), (2, "http://" + "." * 50_000 + "/x")], "page_id long, url string")
+    rules = spark.createDataFrame(RULES, "rule_host string, rule_path string, verdict string")
+    assert {r.page_id: r.rule for r in judge_urls(pages, rules).collect()} == {1: "net/", 2: None}
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.array([[i, j, k] for i in range(8) for j in range(8) for k in range(8)])
     positions = hilbert_positions(cells, 3)
