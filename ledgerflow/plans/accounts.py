@@ -8,7 +8,7 @@ task; work is split by account and time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,8 @@ from ledgerflow.storage import new_work_dir
 RINGS = T.StructType([T.StructField("account", T.StringType()), T.StructField("ring", T.StringType()), T.StructField("ring_accounts", T.LongType())])
 #: Hours within which transferred money must be cashed out to count as a chain.
 CASH_OUT_HOURS = 24
+#: Hours within which money must be back to count as a round trip.
+ROUND_TRIP_HOURS = 168
 
 
 def account_entries(ledger: DataFrame) -> DataFrame:
@@ -247,3 +249,69 @@ SELECT account, CAST(day AS BIGINT) AS transaction_day, last_value(balance IGNOR
   coalesce(entries, 0) AS entries
 FROM grid LEFT JOIN days USING (account, day)
 """
+
+
+def _follows(later: str, earlier: str) -> Column:
+    return F.struct(f"{later}.step", f"{later}.txn_id") > F.struct(f"{earlier}.step", f"{earlier}.txn_id")
+
+
+def find_round_trips(spark: SparkSession, ledger: DataFrame, hours: int = ROUND_TRIP_HOURS) -> DataFrame:
+    """(txn_ids, account, amount, hours) of money that comes back to its account through one to three others.
+
+    Each transaction starts where the one before ended, and comes later.  Only accounts
+    that both send and receive can lie on the way, which leaves out the busiest
+    merchants.  Pairs of transactions in a row are found first, account by account and
+    week by week; a longer trip is a pair that meets a transaction or another pair
+    going back, by both of its ends.
+    """
+    moved = F.col("amount").isNotNull() & ~F.isnan("amount") & (F.col("amount") > 0)
+    back = F.coalesce(F.col("type") == "CASH_IN", F.lit(False))
+    moves = ledger.filter(moved & F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull()).dropDuplicates(["txn_id"])
+    source, target = F.when(back, F.col("nameDest")).otherwise(F.col("nameOrig")), F.when(back, F.col("nameOrig")).otherwise(F.col("nameDest"))
+    moves = moves.select(source.alias("source"), target.alias("target"), F.struct("step", "txn_id", "amount").alias("move")).filter("source <> target")
+    moves = stage(spark, moves, new_work_dir(spark, "moves"))
+    moves = moves.join(moves.select(F.col("target").alias("source")).distinct(), "source", "left_semi")
+    moves = moves.join(moves.select(F.col("source").alias("target")).distinct(), "target", "left_semi")
+    block = lambda move: F.floor(F.col(f"{move}.step") / (hours + 1))
+    # A transaction within the time after one is in its block or in the next.
+    first = moves.select("source", F.col("target").alias("via"), F.col("move").alias("one")).withColumn("block", F.explode(F.array(block("one"), block("one") + 1)))
+    second = moves.select(F.col("source").alias("via"), "target", F.col("move").alias("two")).withColumn("block", block("two"))
+    in_time = lambda last, start: F.col(f"{last}.step") - F.col(f"{start}.step") <= hours
+    pairs = first.join(second, ["via", "block"]).filter(_follows("two", "one") & in_time("two", "one")).drop("block")
+    pairs = stage(spark, pairs, new_work_dir(spark, "pairs"))
+    there = pairs.filter("source <> target")
+    one_back = moves.select(F.col("source").alias("target"), F.col("target").alias("source"), F.col("move").alias("three"))
+    two_back = there.select(F.col("source").alias("target"), F.col("target").alias("source"), F.col("via").alias("via2"), F.col("one").alias("three"), F.col("two").alias("four"))
+    through_two = there.join(one_back, ["source", "target"]).filter(_follows("three", "two") & in_time("three", "one"))
+    through_three = there.join(two_back, ["source", "target"]).filter(_follows("three", "two") & in_time("four", "one") & (F.col("via") != F.col("via2")))
+
+    def trips(found: DataFrame, *moves: str) -> DataFrame:
+        amounts = F.array_min(F.array(*[f"{m}.amount" for m in moves]))
+        waited = F.col(f"{moves[-1]}.step") - F.col(f"{moves[0]}.step")
+        return found.select(F.array(*[f"{m}.txn_id" for m in moves]).alias("txn_ids"), F.col("source").alias("account"), amounts.alias("amount"), waited.cast("int").alias("hours"))
+
+    return trips(pairs.filter("source = target"), "one", "two").union(trips(through_two, "one", "two", "three")).union(trips(through_three, "one", "two", "three", "four"))
+
+
+def round_trip_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips of money in the ledger."""
+    return find_round_trips(spark, read_table(spark, data_dir, "money_ledger"))
+
+
+_LATER = "({b}.step, {b}.txn_id) > ({a}.step, {a}.txn_id)"
+ROUND_TRIP_MONEY_SQL = f"""
+WITH moves AS (
+  SELECT DISTINCT ON (txn_id) txn_id, step, amount, CASE WHEN type IS NOT DISTINCT FROM 'CASH_IN' THEN nameDest ELSE nameOrig END AS s,
+    CASE WHEN type IS NOT DISTINCT FROM 'CASH_IN' THEN nameOrig ELSE nameDest END AS t
+  FROM money_ledger WHERE nameOrig IS NOT NULL AND nameDest IS NOT NULL AND amount > 0 AND NOT isnan(amount)),
+p AS (
+  SELECT a.s, a.t AS via, b.t, a.step AS first, b.step AS step, b.txn_id, [a.txn_id, b.txn_id] AS ids, least(a.amount, b.amount) AS amount
+  FROM moves a JOIN moves b ON b.s = a.t AND {_LATER.format(a="a", b="b")} AND b.step - a.step <= {ROUND_TRIP_HOURS} WHERE a.s <> a.t AND b.s <> b.t),
+q AS (
+  SELECT p.s, p.via, p.t AS via2, c.t, first, c.step, c.txn_id, list_append(ids, c.txn_id) AS ids, least(p.amount, c.amount) AS amount
+  FROM p JOIN moves c ON c.s = p.t AND {_LATER.format(a="p", b="c")} AND c.step - first <= {ROUND_TRIP_HOURS} WHERE p.s <> p.t AND c.t <> p.via AND c.s <> c.t)
+SELECT ids AS txn_ids, s AS account, amount, CAST(step - first AS INTEGER) AS hours FROM p WHERE s = t
+UNION ALL SELECT ids, s, amount, CAST(step - first AS INTEGER) FROM q WHERE s = t
+UNION ALL SELECT list_append(ids, d.txn_id), q.s, least(q.amount, d.amount), CAST(d.step - first AS INTEGER)
+FROM q JOIN moves d ON d.s = q.t AND d.t = q.s AND {_LATER.format(a="q", b="d")} AND d.step - first <= {ROUND_TRIP_HOURS} WHERE q.s <> q.t
+"""

@@ -13,6 +13,7 @@ PAIRS = {
     "balance_chain_gaps": (A.balance_chain_gaps, A.BALANCE_CHAIN_GAPS_SQL),
     "transfer_cash_out_chains": (A.transfer_cash_out_chains, A.TRANSFER_CASH_OUT_CHAINS_SQL),
     "fraud_rings": (A.fraud_rings, A.FRAUD_RINGS_SQL),
+    "round_trip_money": (A.round_trip_money, A.ROUND_TRIP_MONEY_SQL),
     "daily_closing_balances": (A.daily_closing_balances, A.DAILY_CLOSING_BALANCES_SQL),
 }
 LEDGER = (
@@ -107,3 +108,28 @@ def test_new_frauds_join_stored_rings(spark):
     assert found == {("a", "a", 5, None), ("b", "a", 5, "b"), ("c", "a", 5, "b"), ("d", "a", 5, None), ("e", "a", 5, "e"), ("n", "n", 1, None), ("x", "x", 1, "x")}
     again = A.join_new_frauds(spark, spark.createDataFrame([r[:3] for r in found], A.RINGS), postings)
     assert {r[:3] for r in again.collect()} == {r[:3] for r in found}
+
+
+def test_round_trips_past_a_busy_merchant(spark):
+    rng, moves = random.Random(3), []
+    for i in range(400):  # one merchant takes half of all and sends a little
+        a, b = rng.choice("abcdef"), rng.choice(["M"] * 6 + list("abcdef"))
+        moves.append((i, rng.randrange(600), "CASH_IN" if rng.random() < 0.1 else "TRANSFER", float(rng.randrange(1, 9)), a, b))
+    expected, later = {}, sorted((step, i, *((b, a) if kind == "CASH_IN" else (a, b)), amount) for i, step, kind, amount, a, b in moves)
+
+    def go_on(trip, at):
+        for k in range(at, len(later)):
+            step, i, a, b, amount = later[k]
+            if trip and step - trip[0][0] > 168:
+                return
+            if a != b and (not trip or a == trip[-1][3]) and b not in {m[2] for m in trip[1:]}:
+                if trip and b == trip[0][2]:
+                    whole = [*trip, later[k]]
+                    expected[tuple(m[1] for m in whole)] = (b, min(m[4] for m in whole), step - trip[0][0])
+                elif len(trip) < 3:
+                    go_on([*trip, later[k]], k + 1)
+
+    go_on([], 0)
+    ledger = spark.createDataFrame(moves + moves[:9], "txn_id long, step int, type string, amount double, nameOrig string, nameDest string")
+    found = {tuple(r.txn_ids): (r.account, r.amount, r.hours) for r in A.find_round_trips(spark, ledger).collect()}
+    assert found == expected and {len(ids) for ids in found} == {2, 3, 4}
