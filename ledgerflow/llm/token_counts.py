@@ -1,4 +1,4 @@
-"""Exact token counts for texts and for all their prefixes.
+"""Exact token counts for texts and for their prefixes that end at a word's end.
 
 The count at the end of a word is the count at the end of the word before plus
 the word's own tokens.  This recurrence fills a table over all word ends, which
