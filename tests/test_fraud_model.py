@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from edge_rows import row
 from ledgerflow.operators.quality import quality_gate
 from ledgerflow.plans import fraud_model as M
 from ledgerflow.plans.reports import transactions
+from ledgerflow.schema import TRANSACTIONS
 
 
 def test_finds_later_frauds(spark, sf001):
@@ -31,3 +33,9 @@ def test_scores_do_not_depend_on_labels_and_odd_values_get_one(spark, sf0001, sc
 
 def test_no_model_without_frauds(spark, sf0001, scratch_dir):
     assert not M.train_fraud_model(transactions(spark, sf0001).filter("isFraud = 0"), scratch_dir)
+
+
+def test_any_number_of_type_spellings(spark, scratch_dir):
+    rows = spark.createDataFrame([row({"step": i, "type": f"made up {i}", "isFraud": i % 2}) for i in range(150)], TRANSACTIONS)
+    assert M.train_fraud_model(rows, scratch_dir, trees=2)
+    assert M.score_fraud(rows, scratch_dir).count() == 150
