@@ -19,14 +19,21 @@ LAST_TRAINING_STEP = 480
 LARGEST = 1e15
 
 
-def _features() -> dict[str, Column]:
-    """Amounts and balances on a log scale, and how far the balances disagree with the amount."""
+def money_features() -> dict[str, Column]:
+    """Amounts and balances on a log scale, and how far the balances disagree with the amount.
+
+    Missing values, NaN included, become -1; infinite ones the largest number in use.
+    """
     def log(value: Column) -> Column:
         return F.signum(value) * F.log1p(F.abs(value))
 
+    def plain(value: Column) -> Column:
+        value = value.cast("double")
+        return F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.coalesce(F.nanvl(value, F.lit(-1.0)), F.lit(-1.0))))
+
     amount, before, after = F.col("amount"), F.col("oldbalanceOrg"), F.col("newbalanceOrig")
     received, now = F.col("oldbalanceDest"), F.col("newbalanceDest")
-    return {
+    features = {
         "f_amount": log(amount),
         "f_before": log(before),
         "f_after": log(after),
@@ -36,18 +43,15 @@ def _features() -> dict[str, Column]:
         "f_recipient_off": log(received + amount - now),
         "f_share": F.when(before > 0, amount / before),
         "f_hour": F.col("step") % 24,
-        "f_flagged": F.col("isFlaggedFraud"),
         "f_merchant": F.col("nameDest").startswith("M").cast("int"),
     }
+    return {name: plain(value) for name, value in features.items()}
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Missing values, NaN included, become -1; infinite ones the largest number in use; unknown types count as one."""
-    def plain(value: Column) -> Column:
-        value = value.cast("double")
-        return F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.coalesce(F.nanvl(value, F.lit(-1.0)), F.lit(-1.0))))
-
-    return rows.withColumns({name: plain(value) for name, value in _features().items()} | {"f_type": F.when(F.col("type").isin(*KNOWN_TYPES), F.col("type")).otherwise("")})
+    """``rows`` with what the model looks at; unknown types count as one, and so do unknown flags."""
+    known = F.when(F.col("type").isin(*KNOWN_TYPES), F.col("type")).otherwise("")
+    return rows.withColumns(money_features() | {"f_flagged": F.coalesce(F.col("isFlaggedFraud").cast("double"), F.lit(-1.0)), "f_type": known})
 
 
 def train_fraud_model(labelled: DataFrame, path: str, trees: int = 40, depth: int = 8) -> bool:
@@ -55,7 +59,7 @@ def train_fraud_model(labelled: DataFrame, path: str, trees: int = 40, depth: in
     if labelled.filter("isFraud = 1").isEmpty():
         return False
     kinds = StringIndexer(inputCol="f_type", outputCol="f_kind", handleInvalid="keep")
-    vector = VectorAssembler(inputCols=[*_features(), "f_kind"], outputCol="f_vector")
+    vector = VectorAssembler(inputCols=[*money_features(), "f_flagged", "f_kind"], outputCol="f_vector")
     forest = RandomForestClassifier(
         featuresCol="f_vector", labelCol="isFraud", probabilityCol="f_probability", rawPredictionCol="f_raw", predictionCol="f_prediction",
         numTrees=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.6", seed=1,
