@@ -1,6 +1,8 @@
 """Operators on texts against brute-force versions."""
 
 import os
+import unicodedata
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,11 +139,23 @@ def test_token_counts_and_packing_round_trip(spark, documents, nothing, tokenize
     assert packing.pack_documents(spark, nothing, tokenizer_path).count() == 0
 
 
-def test_prefix_table_equals_counts_of_the_prefixes(tokenizer_path):
+def test_prefix_table_equals_counts_of_the_prefixes(spark, tokenizer_path):
     library = Tokenizer.from_file(tokenizer_path)
-    words = "the quick Brown-fox jumped unbelievably over 12 dogs".split()
-    counts = token_counts.prefix_counts(tokenizer_path, " ".join(words))
-    assert {len(library.encode(" ".join(words[:n]), add_special_tokens=False).ids) for n in range(1, len(words) + 1)} <= set(counts.tolist())
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    random = Random(3)
+    texts = ["", " \n ", "They'll say we've 12 rats, 'really'!", "a<|endoftext|><|endoftext|> <|end", "İki e\u0301te\u0301 漢字 Σ \x1c\x85x\u0301", "한국어 😂😂 naïve"]
+    # Made-up words, some longer than those that are encoded part by part.
+    for letters in ("ab", "aeinst", "lo ", "the ing've", "!?.'<|>", "é😂🇺🇸ß"):
+        texts += ["".join(random.choice(letters) for _ in range(length)) for length in (20, 90) for _ in range(8)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = token_counts.count_tokens(rows, tokenizer_path, keep_prefixes=True)
+    for r in counted.withColumn("fits", token_counts.characters_within(F.col("prefix_tokens"), 5)).collect():
+        composed = unicodedata.normalize("NFC", r.text)
+        exact = [count(composed[:n]) for n in range(1, len(composed) + 1)]
+        assert r.prefix_tokens == exact, r.text
+        assert r.fits == max([n for n, tokens in enumerate(exact, 1) if tokens <= 5], default=0)
+    # A run of 50,000 letters takes linear time.
+    assert token_counts.prefix_counter(tokenizer_path).table("ab" * 25_000)[-1] == count("ab" * 25_000)
 
 
 def test_license_notices(spark, nothing):
