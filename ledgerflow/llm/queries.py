@@ -19,10 +19,12 @@ from ledgerflow.llm.simhash import simhash_groups
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
 from ledgerflow.llm.token_counts import count_tokens
 from ledgerflow.llm.toxicity import fit_toxicity
-from ledgerflow.llm.url_filter import judge_urls
+from ledgerflow.llm.url_filter import judge_urls, url_host
 from ledgerflow.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+#: Parts of host names that advertise what no training text should hold.
+UNWANTED_HOSTS = r"(^|[.-])(adult|ads|bets|casino|pills|porn|spam|xxx)([.-]|$)"
 TOKEN_LIMIT = 2048
 SHARDS = 24
 TOXIC_SCORE = 0.7
@@ -40,9 +42,11 @@ def texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and by which rule."""
+    """Whether each page's URL is allowed, and by which rule; without one, URLs of unwanted hosts are blocked."""
     rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, verdict string")
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    unwanted = pages.filter(url_host(F.col("url")).rlike(UNWANTED_HOSTS))
+    return judge_urls(pages, rules, unwanted).drop("url")
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Judge URLs by a list of blocked and allowed hosts and paths.
+"""Judge URLs by a list of blocked and allowed hosts and paths, and by a list of blocked URLs.
 
-The list may hold many millions of entries.  A blocked Bloom filter, one 64-bit
+Each list may hold many millions of entries.  A blocked Bloom filter, one 64-bit
 word for each key, discards nearly all URLs that no entry fits; an exact join
 on the entries themselves decides about the rest, so no false positive is left.
-Everything is built-in SQL functions.
+URLs are listed and looked up in a canonical form, so that other spellings of a
+listed URL are found too.  Everything is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -33,6 +34,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_behind_scheme(url), r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def canonical_url(url: Column) -> Column:
+    """One spelling for URLs that lead to the same page; null without ``://``.
+
+    Scheme, fragment, default port, a leading ``www.`` or ``m.``, slashes at the path's end
+    and parameters that only track visitors (``utm_...`` and ``ref``) are left out.
+    """
+    host = F.regexp_replace(F.regexp_replace(url_host(url), r"^(www|m)\.", ""), r":(80|443)?$", "")
+    query = F.regexp_extract(_behind_scheme(url), r"^[^?#]*\?([^#]*)", 1)
+    kept = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike("^(utm_[^=]*|ref)(=|$)"))
+    parameters = F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise("")
+    return F.when(F.instr(url, "://") > 0, F.concat(host, F.rtrim(url_path(url), F.lit("/")), parameters))
+
+
 def _bits(host: Column, path: Column) -> Column:
     """Four of 64 bits, chosen by the key's hash."""
     mark = F.xxhash64(F.lit("bits"), host, path)
@@ -51,14 +65,40 @@ def _with_marks(keys: DataFrame, words: int) -> DataFrame:
     return keys.withColumns({"_block": block, "_mark": mark}).withColumn("_bits", bits).drop("_mark")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def _filter_words(entries: int) -> int:
+    return min(MAX_WORDS, 1 << max(6, (entries // 4).bit_length()))
+
+
+def _find_entries(keys: DataFrame, entries: DataFrame, length: int) -> DataFrame:
+    """``keys`` joined with those of ``entries`` that have the same host and path: by the filter, then exactly."""
+    words = _filter_words(length)
+    possible = (
+        _with_marks(keys, words)
+        .join(F.broadcast(bloom_filter(entries, words)), "_block")
+        .filter(F.col("_filter").bitwiseAND(F.col("_bits")) == F.col("_bits"))
+        .select(*keys.columns)
+    )
+    return possible.join(F.broadcast(entries) if length <= SMALL_LIST else entries.hint("shuffle_hash"), ["rule_host", "rule_path"])
+
+
+def find_listed_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """The distinct canonical URLs of ``pages`` that are among those of ``listed``, as ``canonical``; both have ``url``."""
+    def keys(rows: DataFrame) -> DataFrame:
+        return rows.select(canonical_url(F.col("url")).alias("rule_host"), F.lit("").alias("rule_path")).filter("rule_host is not null").distinct()
+
+    entries = keys(listed)
+    return _find_entries(keys(pages), entries, entries.count()).select(F.col("rule_host").alias("canonical"))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame | None = None, default: str = "allow") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has the columns ``rule_host``, ``rule_path`` and ``verdict``.  A rule
     fits its host and all subdomains, if the URL's path starts with the rule's.
     The longest rule wins, then the smallest as text; of repeated rules the
-    smallest verdict.  Where none fits, ``rule`` is null and ``verdict`` is
-    ``default``.  A URL that is null or has no ``://`` has an empty host and path.
+    smallest verdict.  Where none fits, ``rule`` is null, and ``verdict`` is ``block``
+    if the table ``blocked`` lists the URL in its column ``url``, in any spelling with the
+    same canonical form, and else ``default``.  A URL that is null or has no ``://`` has an empty host and path.
     Scheme, query and fragment never matter.  Input columns with the four names
     are replaced; rows that repeat are all kept.
     """
@@ -67,10 +107,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     # One row: the list's length, the lengths of its paths and the number of labels in its hosts, which URLs are cut to.
     label_count = F.size(F.split("rule_host", r"\."))
     length, cuts, depths = rules.agg(F.count("*"), F.collect_set(F.length("rule_path")), F.collect_set(label_count)).first()
-    words = min(MAX_WORDS, 1 << max(6, (length // 4).bit_length()))
 
     others = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    pages = pages.select(*others, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    urls, url = pages.select("url"), F.col("url")
+    # The input's columns stay together in one, so that their names cannot clash with others.
+    pages = pages.select(F.struct(*others).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"), canonical_url(url).alias("canonical"))
     labels = F.split("host", r"\.")
     fitting_depths = F.filter(F.array(*[F.lit(n) for n in sorted(depths)]).cast("array<int>"), lambda n: n <= F.size(labels))
     hosts = F.transform(fitting_depths, lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."))
@@ -81,15 +122,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .select("host", "path", F.explode(hosts).alias("rule_host"))
         .select("host", "path", "rule_host", F.explode(F.transform(paths, lambda n: F.substring(F.col("path"), F.lit(1), n))).alias("rule_path"))
     )
-    possible = (
-        _with_marks(keys, words)
-        .join(F.broadcast(bloom_filter(rules, words)), "_block")
-        .filter(F.col("_filter").bitwiseAND(F.col("_bits")) == F.col("_bits"))
-        .select("host", "path", "rule_host", "rule_path")
-    )
-    listed = F.broadcast(rules) if length <= SMALL_LIST else rules.hint("shuffle_hash")
-    fitting = possible.join(listed, ["rule_host", "rule_path"])
+    fitting = _find_entries(keys, rules, length)
     best = F.min(F.struct(-F.length("rule"), "rule", "verdict"))
     verdicts = fitting.groupBy("host", "path").agg(best.alias("_best"))
     judged = pages.join(verdicts, ["host", "path"], "left")
-    return judged.select(*others, "host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit(default)).alias("verdict"))
+    unlisted = F.lit(default)
+    if blocked is not None:
+        judged = judged.join(find_listed_urls(urls, blocked).withColumn("listed", F.lit(True)), "canonical", "left")
+        unlisted = F.when(F.col("listed"), "block").otherwise(default)
+    return judged.select("page.*", "host", "path", F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", unlisted).alias("verdict"))

@@ -30,6 +30,20 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_listed_urls_are_found_in_any_spelling(spark):
+    rules = spark.createDataFrame(RULES, "rule_host string, rule_path string, verdict string")
+    same = ["http://www.bad.com/a/?x=1&utm_source=feed#top", "https://m.BAD.com:443/a?ref=2&x=1", "x://bad.com/a//?x=1&&"]
+    others = ["http://bad.com/a", "http://bad.com/a?x=2", "http://bad.com/A?x=1", "http://sub.bad.com/a?x=1", "bad.com/a?x=1", "", None]
+    by_rule = ["http://example.net/en/1", "http://net/"]
+    pages = spark.createDataFrame([(u, 1, 2) for u in same + others + by_rule], "url string, canonical int, _best int")
+    blocked = spark.createDataFrame([(u,) for u in ["https://bad.com/a?x=1", "http://example.net/en/1", None, "no scheme"] + [f"http://{i}.com/" for i in range(30_000)]], "url string")
+    for listed in (blocked, blocked.limit(4)):  # sent to every task, or joined by a shuffle
+        found = judge_urls(pages, rules, listed)
+        assert found.columns == ["url", "canonical", "_best", "host", "path", "rule", "verdict"]
+        assert {r.url: r.verdict for r in found.collect()} == dict.fromkeys(same, "block") | dict.fromkeys(others, "allow") | {by_rule[0]: "allow", by_rule[1]: "block"}
+    assert judge_urls(pages, rules, blocked.limit(0)).filter("verdict = 'block'").count() == 1
+
+
 def test_hosts_with_many_labels(spark):
     pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "net/x"), (2, "http://" + "." * 50_000 + "/x")], "page_id long, url string")
     rules = spark.createDataFrame(RULES, "rule_host string, rule_path string, verdict string")
