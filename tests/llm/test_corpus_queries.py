@@ -224,3 +224,19 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert sorted(r.n for r in rearrange(documents).collect()) == [0, 0, 7, 7, 7, 1_000_000]
     proofs = build_manifest(spark, documents, columns=("doc_id", "text"), group="doc_id", order="text", keep=("doc_id", "path"))
     assert proofs.count() == 6 and proofs.toDF("doc_id", "own", "leaf", "subroot", "root", "path").filter(folded_root(F.col("leaf"), F.col("path")) == F.col("root")).count() == 6
+
+
+def test_page_verdicts(spark):
+    path = new_work_dir(spark, "pages")
+    hosts = ["example.net", "www.cheap-pills.example.net", "CASINO.example.com", "example.com", "spam.org", "spamless.org", "x.net", "adult"]
+    urls = [f"http://{host}{rest}" for host in hosts for rest in ("", "/en/1?utm_source=a", "/de/", "/fr/x#y")] + [None, "", "casino.com/"]
+    spark.createDataFrame([(i, url, "<p>") for i, url in enumerate(urls)], "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
+    rows = Q.page_verdicts(spark, path).collect()
+    assert sorted(r.page_id for r in rows) == list(range(len(urls)))
+    for r in rows:
+        host, slash, rest = lower((urls[r.page_id] or "").partition("://")[2]).partition("/")
+        judged_path = (slash + rest).split("?")[0].split("#")[0]
+        fits = [(len(h + p), h + p, v) for h, p, v in Q.URL_RULES if f".{host}".endswith(f".{h}") and judged_path.startswith(p)]
+        unwanted = {"casino", "spam", "adult", "pills"} & set(host.replace("-", ".").split("."))
+        _, rule, verdict = max(fits, default=(0, None, "block" if unwanted else "allow"))
+        assert (r.host, r.path, r.rule, r.verdict) == (host, judged_path, rule, verdict), urls[r.page_id]
