@@ -34,7 +34,12 @@ def refresh_daily_stats(spark: SparkSession, table: ParquetTable, target: Parque
     touched = stage(spark, fresh.select(day.alias("day")).distinct(), new_work_dir(spark, "touched-days"))
     if touched.isEmpty():
         return touched
-    grown = table.read(spark).unionByName(fresh)
+    # The join below picks the days; this range, which the scan knows, lets it skip files of all others.
+    first, last = touched.agg(F.min("day"), F.max("day")).first()
+    near = F.col("step").isNull()
+    if first is not None:
+        near |= F.col("step").between(24 * first, 24 * last + 23)
+    grown = table.read(spark).filter(near).unionByName(fresh)
     redone = grown.join(touched, day.eqNullSafe(F.col("day")), "left_semi")
     # Stored first, so that a failure in the computation leaves the old days in place.
     stats = stage(spark, fraud_stats_by(redone, "transaction_day"), new_work_dir(spark, "daily-stats"))
