@@ -9,8 +9,9 @@ below the chosen miss probability.  Survivors are verified on the full sets.
 Documents with equal sets are treated as one from the start.  All documents that
 share a band with the same smallest document are compared in one task, where
 documents already connected need no further comparison; so a large group sends
-one row a document, not one a pair.  Groups beyond ``BLOCK`` documents are
-compared in pairs of blocks.
+one row a document, not one a pair.  A group beyond ``BLOCK`` documents is first
+compared in blocks, each together with the group's smallest document.  Only
+documents not yet connected to that one are then compared with the other blocks.
 """
 
 from __future__ import annotations
@@ -106,11 +107,14 @@ def least_matches(compared: int, percent: int, miss: float) -> int:
     return compared
 
 
-def link_within(column: pa.Array, percent: int, miss: float) -> np.ndarray:
-    """A component number for each text, connecting those linked directly or through others."""
+def link_within(column: pa.Array, joined: np.ndarray, percent: int, miss: float) -> np.ndarray:
+    """A component number for each text, connecting those linked directly or through others.
+
+    Texts marked in ``joined`` are known to be connected and not compared with each other.
+    """
     shingles, first = shingle_sets(column)
     signature, sizes = signatures(shingles, first), np.diff(first)
-    labels = np.arange(len(sizes))
+    labels = np.where(joined, np.argmax(joined), np.arange(len(sizes)))
     for pivot in range(len(sizes) - 1):
         others = np.arange(pivot + 1, len(sizes))
         apart = labels[others] != labels[pivot]
@@ -135,6 +139,49 @@ def link_within(column: pa.Array, percent: int, miss: float) -> np.ndarray:
     return labels
 
 
+def _compared(texts: DataFrame, dealt: DataFrame, percent: int, miss: float) -> DataFrame:
+    """(smallest, a, b): documents connected within one ``part`` and ``block`` of their group, ``b`` being the first of them."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id").combine_chunks()
+        joined = table["joined"].to_numpy(zero_copy_only=False)
+        labels = link_within(table["text"].combine_chunks(), joined, percent, miss)
+        own = table["doc_id"].to_numpy()
+        _, first, which = np.unique(labels, return_index=True, return_inverse=True)
+        # One of the joined documents stands for all.
+        linked = (own[first][which] != own) & (~joined | (np.arange(len(own)) == np.argmax(joined)))
+        return pa.table({"smallest": table["smallest"].filter(pa.array(linked)), "a": own[linked], "b": own[first][which][linked]})
+
+    wanted = mark_possible(texts, "doc_id", dealt.select("doc_id")).filter("_possible").drop("_possible")
+    return dealt.join(wanted, "doc_id").groupBy("smallest", "part", "block").applyInArrow(compare, "smallest long, a long, b long")
+
+
+def _links(spark: SparkSession, texts: DataFrame, groups: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) that connect the documents of each group as all links between them would."""
+    counts = groups.groupBy("smallest").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    groups = groups.join(counts, "smallest").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    first = groups.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("smallest"), every).otherwise(F.array("own"))))
+    first = first.select("smallest", "doc_id", "block", F.lit(0).alias("part"), F.lit(False).alias("joined"))
+    near = stage(spark, _compared(texts, first, percent, miss), new_work_dir(spark, "near"))
+
+    joined = near.filter("b = smallest").select("smallest", F.col("a").alias("doc_id"))
+    apart = groups.filter("blocks > 1 and doc_id != smallest").join(joined, ["smallest", "doc_id"], "left_anti")
+    apart = stage(spark, apart, new_work_dir(spark, "apart"))
+    if apart.isEmpty():
+        return near.select("a", "b")
+    # Each part of the documents still apart meets every block of joined documents and of later parts.
+    parts = apart.groupBy("smallest").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    apart = apart.join(parts, "smallest").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int"))
+    here = apart.select("smallest", "doc_id", F.explode(every).alias("block"), "part", F.lit(False).alias("joined"))
+    places = apart.select("smallest", "doc_id", F.col("part").alias("later"))
+    there = groups.join(parts, "smallest").join(places, ["smallest", "doc_id"], "left")
+    there = there.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).filter("later is null or later > part")
+    there = there.select("smallest", "doc_id", F.col("own").alias("block"), "part", F.col("later").isNull().alias("joined"))
+    far = stage(spark, _compared(texts, here.union(there), percent, miss), new_work_dir(spark, "far"))
+    return near.union(far).select("a", "b")
+
+
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): the group of each document, named by its smallest id, which is kept.
 
@@ -165,24 +212,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     shared = members.groupBy("band").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest")).filter("smallest < largest")
     groups = members.join(shared, "band").select("smallest", "doc_id").distinct()
     groups = stage(spark, groups, new_work_dir(spark, "candidates"))
-    # Large groups: each document goes to every pair of blocks that its own block is in.
-    blocks = groups.groupBy("smallest").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != F.col("own")) | (F.col("blocks") == 1))
-    dealt = groups.join(blocks, "smallest").withColumn("own", own).withColumn("other", F.explode(others))
-    dealt = dealt.select("smallest", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id").combine_chunks()
-        labels = link_within(table["text"].combine_chunks(), percent, miss)
-        own = table["doc_id"].to_numpy()
-        smallest = own[np.unique(labels, return_index=True)[1]][np.unique(labels, return_inverse=True)[1]]
-        linked = smallest != own
-        return pa.table({"a": own[linked], "b": smallest[linked]})
-
-    texts = mark_possible(ids, "doc_id", groups.select("doc_id")).filter("_possible").drop("_possible")
-    links = dealt.join(texts, "doc_id").groupBy("smallest", "low", "high").applyInArrow(compare, "a long, b long")
-    components = connected_components(spark, links)
+    components = connected_components(spark, _links(spark, ids, groups, percent, miss))
     named = classes.join(components, classes.leader == components.node, "left").select("set_a", "set_b", F.coalesce("component", "leader").alias("_group"))
     found = signed.join(named, (signed.set_a == named.set_a) & (signed.set_b == named.set_b) & (signed.n_shingles > 0), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id"))
