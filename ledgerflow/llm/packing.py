@@ -42,8 +42,8 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, size: int, end: int
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         tokenizer, last = word_tokenizer(tokenizer_path), np.array([end], "<u4").tobytes()
         totals, offsets, pieces = [], [0], []
-        for text in batch["text"].to_pylist():
-            ids = b"".join(tokenizer.pieces(text or "")) + last
+        for tokens in tokenizer.encode([text or "" for text in batch["text"].to_pylist()]):
+            ids = tokens + last
             totals.append(len(ids) // 4)
             for start in range(0, len(ids), 4 * size):
                 piece = ids[start : start + 4 * size]

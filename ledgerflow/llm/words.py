@@ -72,7 +72,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Wo
     return Words(starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets))
 
 
-def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
+def hash_words(data: np.ndarray, words: Words, values_of: np.ndarray = _byte_values) -> np.ndarray:
+    """A hash of each word; ``values_of`` has a well-mixed value for each byte or character."""
     out = np.empty(len(words.starts), U64)
     for at in range(0, len(out), BLOCK_WORDS):
         starts, ends = words.starts[at : at + BLOCK_WORDS], words.ends[at : at + BLOCK_WORDS]
@@ -80,7 +81,7 @@ def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
         begin = np.cumsum(lengths) - lengths
         within = np.arange(lengths.sum()) - np.repeat(begin, lengths)
         longest = 1 << int(lengths.max()).bit_length()
-        values = _byte_values[data[within + np.repeat(starts, lengths)]] * _powers(longest)[within]
+        values = values_of[data[within + np.repeat(starts, lengths)]] * _powers(longest)[within]
         out[at : at + BLOCK_WORDS] = mix(np.add.reduceat(values, begin))
     return out
 

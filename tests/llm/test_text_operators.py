@@ -4,13 +4,14 @@ import os
 import unicodedata
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus import LETTERS, SPACED, lower, made_up_texts
 from ledgerflow.llm import decontamination as D
-from ledgerflow.llm import licenses, near_dedup, packing, sharding, substring_dedup, token_counts
+from ledgerflow.llm import licenses, near_dedup, packing, sharding, substring_dedup, token_counts, tokens
 
 TEXTS = made_up_texts()
 SCHEMA = "doc_id long, text string"
@@ -87,9 +88,10 @@ def test_benchmark_matches(spark, documents, nothing, block_bytes):
     assert {(r.doc_id, r.n_words, r.Matches) for r in kept.collect()} == {(i, "own", 7) for i in clean}
 
 
-def test_near_duplicate_groups(spark, documents, nothing):
+def exact_groups(texts):
+    """Each document's shingles and the smallest document that it is linked with, directly or through others."""
     sets = {}
-    for doc_id, text in TEXTS:
+    for doc_id, text in texts:
         words = SPACED.findall(lower(text))
         sets[doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     group = {i: i for i in sets}
@@ -98,6 +100,11 @@ def test_near_duplicate_groups(spark, documents, nothing):
             if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicate_groups(spark, documents, nothing):
+    sets, group = exact_groups(TEXTS)
     found = near_dedup.near_duplicate_groups(spark, documents).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), g, g == i) for i, g in group.items()}
     kept = near_dedup.drop_near_duplicates(spark, documents)
@@ -116,8 +123,13 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
     base = [f"w{i}" for i in range(100)]
     copies = [(i, " ".join(base[:i] + [f"x{i}"] + base[i + 1 :])) for i in range(30)]
-    found = near_dedup.near_duplicate_groups(spark, spark.createDataFrame(copies, SCHEMA)).collect()
-    assert {r.component_id for r in found} == {0}
+    # Each of these differs a little from the next, and much from those further on.
+    drifting = [(100 + i, " ".join([f"x{j}" for j in range(5 * i)] + base[5 * i :])) for i in (3, 0, 9, 6, 2, 8, 1, 5, 7, 4)]
+    # These share half of their words, which is too little.
+    apart = [(200 + i, " ".join(base[:50] + [f"y{i}-{j}" for j in range(50)])) for i in range(20)]
+    for texts in (copies, drifting + apart, copies[1:] + drifting + apart):
+        found = near_dedup.near_duplicate_groups(spark, spark.createDataFrame(texts, SCHEMA)).collect()
+        assert {r.doc_id: r.component_id for r in found} == exact_groups(texts)[1]
 
 
 def test_token_counts_and_packing_round_trip(spark, documents, nothing, tokenizer_path):
@@ -139,6 +151,20 @@ def test_token_counts_and_packing_round_trip(spark, documents, nothing, tokenize
     assert packing.pack_documents(spark, nothing, tokenizer_path).count() == 0
 
 
+def test_tokens_of_many_texts_equal_those_of_the_library(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)  # words are forgotten and learned again
+    tokenizer, library = tokens.WordTokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    draw = Random(5)
+    parts = ["a", "S", "'", "'s", "'re", "'l", "t", "v", "e", " ", "\n", "_", "!", "7", "é", "ß", "…", "İ", "字", "ж", "<|endoftext|>"]
+    for size in (8, 21):  # plain texts only, then all kinds
+        texts = ["", "'", "don't", "'ve'll"] + ["".join(draw.choices(parts[: 2 * size], k=draw.randint(0, 12))) for _ in range(2000)]
+        for at in range(0, len(texts), 100):
+            some = texts[at : at + 100]
+            exact = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in some]
+            assert tokenizer.encode(some) == exact
+    assert tokenizer.encode([]) == []
+
+
 def test_prefix_table_equals_counts_of_the_prefixes(spark, tokenizer_path):
     library = Tokenizer.from_file(tokenizer_path)
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
