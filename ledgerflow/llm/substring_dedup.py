@@ -229,7 +229,7 @@ def remove_repeated_passages(
     buckets, shards = 2 * partitions + 1, partitions
     bits = spark.sparkContext.broadcast(repeated_cells(documents, window, anchor, cells))
     repeats = repeated_windows(documents, bits, window, anchor, shards, buckets)
-    names = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed", "_bucket")]
+    names = [c for c in documents.columns if c.lower() not in ("n_words", "n_removed")]
     schema = T.StructType([documents.schema[c] for c in names] + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def cut(texts: pa.Table, places: pa.Table) -> pa.Table:
@@ -262,8 +262,9 @@ def remove_repeated_passages(
             out.append(pa.RecordBatch.from_pydict(columns))
         return pa.Table.from_batches(out) if out else pa.table({f.name: [] for f in schema}).cast(_arrow_schema(schema))
 
-    dealt = documents.select(*names).withColumn("_bucket", _bucket(F.col("doc_id"), buckets))
-    return dealt.groupBy("_bucket").cogroup(repeats.groupBy("bucket")).applyInArrow(cut, schema)
+    key = "_bucket" + "_" * max(len(name) for name in names)  # longer than any name in use
+    dealt = documents.select(*names).withColumn(key, _bucket(F.col("doc_id"), buckets))
+    return dealt.groupBy(key).cogroup(repeats.groupBy("bucket")).applyInArrow(cut, schema)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
