@@ -23,6 +23,9 @@ RINGS = T.StructType([T.StructField("account", T.StringType()), T.StructField("r
 CASH_OUT_HOURS = 24
 #: Hours within which money must be back to count as a round trip.
 ROUND_TRIP_HOURS = 168
+#: About how many links between accounts one task works on, and how many of them may belong to one account.
+LINKS_PER_TASK = 1_000_000
+LINKS_PER_SLICE = 100_000
 
 
 def account_entries(ledger: DataFrame) -> DataFrame:
@@ -188,6 +191,10 @@ def find_fraud_proximity(spark: SparkSession, ledger: DataFrame, rounds: int = 2
     which ends at each account by the toss of a coin, ends at one named in a fraud.  Each
     round halves what a score can still be off by.  Transactions of the same two accounts
     are one weighted link.  Rows with a NULL account are left out.
+
+    The links are dealt out once, by the account whose score they hand on, and stay where
+    they are in all rounds.  Scores are dealt out to them by the same key and never sent
+    whole to every task, so the driver sees none of them however many accounts there are.
     """
     once = ledger.select("txn_id", "nameOrig", "nameDest", "isFraud").filter("nameOrig is not null and nameDest is not null").dropDuplicates(["txn_id"])
     fraud = F.coalesce(F.col("isFraud") == 1, F.lit(False))
@@ -196,14 +203,21 @@ def find_fraud_proximity(spark: SparkSession, ledger: DataFrame, rounds: int = 2
     ends = F.when(F.col("nameOrig") == F.col("nameDest"), F.array(there)).otherwise(F.array(there, back))
     links = pairs.select("n", "fraud", F.inline(ends)).groupBy("account", "other").agg(F.sum("n").alias("n"), F.max("fraud").alias("fraud"))
     links = stage(spark, links, new_work_dir(spark, "account-links"))
-    accounts = links.groupBy("account").agg(F.max("fraud").alias("in_fraud"), F.sum("n").alias("all"))
-    accounts = stage(spark, accounts, new_work_dir(spark, "accounts"))
+    slices = F.ceil(F.count("*") / LINKS_PER_SLICE)
+    accounts = links.groupBy("account").agg(F.max("fraud").alias("in_fraud"), F.sum("n").alias("all"), slices.alias("slices"))
     own = F.col("in_fraud").cast("double")
-    scores = accounts.select("account", own.alias("score"))
+    scores = stage(spark, accounts.withColumn("score", own), new_work_dir(spark, "scores"))
+    sliced = links.join(scores.select(F.col("account").alias("other"), "slices").hint("merge"), "other")
+    sliced = sliced.select("account", "other", "n", F.pmod(F.xxhash64("account"), "slices").alias("slice"))
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + links.count() // LINKS_PER_TASK)
+    dealt = sliced.repartition(tasks, "other", "slice").persist()
     for _ in range(rounds):
-        near = links.join(scores.withColumnRenamed("account", "other"), "other").groupBy("account").agg(F.sum(F.col("n") * F.col("score")).alias("near"))
-        scores = stage(spark, accounts.join(near, "account").select("account", (own / 2 + F.col("near") / F.col("all") / 2).alias("score")), new_work_dir(spark, "scores"))
-    return accounts.join(scores, "account").select("account", "in_fraud", "score")
+        sent = scores.select(F.col("account").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), "score")
+        near = dealt.join(sent.hint("shuffle_hash"), ["other", "slice"]).groupBy("account").agg(F.sum(F.col("n") * F.col("score")).alias("near"))
+        nearer = scores.join(near.hint("merge"), "account").withColumn("score", own / 2 + F.col("near") / F.col("all") / 2).drop("near")
+        scores = stage(spark, nearer, new_work_dir(spark, "scores"))
+    dealt.unpersist()
+    return scores.select("account", "in_fraud", "score")
 
 
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:

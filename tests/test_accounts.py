@@ -1,5 +1,7 @@
 """Account reports against SQL over the tables, and on small made-up ledgers with expected values worked out by hand."""
 
+import contextlib
+import io
 import os
 import random
 
@@ -101,6 +103,24 @@ def test_proximity_scores_solve_their_equations(spark, data_root, folder):
     assert all(r.score == pytest.approx(exact[a], rel=1e-3, abs=1e-6) for a, r in scores.items())
 
 
+def test_proximity_deals_scores_out_and_splits_busy_accounts(spark, monkeypatch):
+    links = [("hub", f"a{i}", int(i == 3)) for i in range(30)] + [("a1", "a2", 0), ("a2", "a1", 0), ("hub", "hub", 0), ("x", "y", 0)]
+    ledger = spark.createDataFrame([(i, *link) for i, link in enumerate(links)], "txn_id long, nameOrig string, nameDest string, isFraud int")
+    plans, stage = io.StringIO(), A.stage
+
+    def shown(spark, frame, path):
+        with contextlib.redirect_stdout(plans):
+            frame.explain()
+        return stage(spark, frame, path)
+
+    monkeypatch.setattr(A, "stage", shown)
+    whole = {r.account: r.score for r in A.find_fraud_proximity(spark, ledger, rounds=3).collect()}
+    assert "Join" in plans.getvalue() and "Broadcast" not in plans.getvalue()
+    monkeypatch.setattr(A, "LINKS_PER_SLICE", 4)
+    split = {r.account: r.score for r in A.find_fraud_proximity(spark, ledger, rounds=3).collect()}
+    assert split == pytest.approx(whole) and len(whole) == 33 and whole["y"] == 0 < whole["a1"] < whole["hub"]
+
+
 def test_new_frauds_join_stored_rings(spark):
     rings = spark.createDataFrame([("b", "b", 2), ("c", "b", 2), ("e", "e", 1), ("x", "x", 1)], A.RINGS)
     postings = spark.createDataFrame([("c", "d", 1), ("e", "d", 1), ("a", "e", 1), ("n", "n", 1), ("x", "a", 0), ("x", None, 1)], "nameOrig string, nameDest string, isFraud int")
