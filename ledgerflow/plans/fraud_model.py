@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.profile import KNOWN_TYPES
 from ledgerflow.operators.quality import quality_gate
 from ledgerflow.plans.reports import transactions
+from ledgerflow.schema import TRANSACTION_COLUMNS
 from ledgerflow.storage import new_work_dir
 
 #: Transactions up to this step train the model; later ones are scored.
 LAST_TRAINING_STEP = 480
 LARGEST = 1e15
+#: Training rows that one task works on.  With each row Spark keeps how often every tree draws it, about 300 bytes a row.
+ROWS_PER_TASK = 500_000
 
 
 def money_features() -> dict[str, Column]:
@@ -55,9 +58,17 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train_fraud_model(labelled: DataFrame, path: str, trees: int = 40, depth: int = 8) -> bool:
-    """Learn ``isFraud`` from all rows and save the model at ``path``; False, and no model, if no row is a fraud."""
-    if labelled.filter("isFraud = 1").isEmpty():
+    """Learn ``isFraud`` from all rows and save the model at ``path``; False, and no model, if no row is a fraud.
+
+    Many rows are dealt out evenly first, so that a task's share does not follow the size of the files.
+    """
+    rows, frauds = labelled.agg(F.count("*"), F.count_if(F.col("isFraud") == 1)).first()
+    if not frauds:
         return False
+    if rows > ROWS_PER_TASK:
+        tasks = max(labelled.sparkSession.sparkContext.defaultParallelism, 1 + rows // ROWS_PER_TASK)
+        used = [name for name in TRANSACTION_COLUMNS if name != "nameOrig"]
+        labelled = labelled.select(*used).repartition(tasks).persist()  # training reads them several times
     kinds = StringIndexer(inputCol="f_type", outputCol="f_kind", handleInvalid="keep")
     vector = VectorAssembler(inputCols=[*money_features(), "f_flagged", "f_kind"], outputCol="f_vector")
     forest = RandomForestClassifier(
@@ -65,6 +76,7 @@ def train_fraud_model(labelled: DataFrame, path: str, trees: int = 40, depth: in
         numTrees=trees, maxDepth=depth, maxBins=128, featureSubsetStrategy="0.6", seed=1,
     )
     Pipeline(stages=[kinds, vector, forest]).fit(_with_features(labelled)).write().save(path)
+    labelled.unpersist()
     return True
 
 

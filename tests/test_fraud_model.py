@@ -39,3 +39,13 @@ def test_any_number_of_type_spellings(spark, scratch_dir):
     rows = spark.createDataFrame([row({"step": i, "type": f"made up {i}", "isFraud": i % 2}) for i in range(150)], TRANSACTIONS)
     assert M.train_fraud_model(rows, scratch_dir, trees=2)
     assert M.score_fraud(rows, scratch_dir).count() == 150
+
+
+def test_training_rows_are_dealt_out_evenly(spark, scratch_dir, monkeypatch):
+    rows = spark.createDataFrame([row({"step": i, "isFraud": i % 2}) for i in range(2000)], TRANSACTIONS).coalesce(1)
+    given, fit = [], M.Pipeline.fit
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, frame: given.append(frame) or fit(self, frame))
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 100, raising=False)
+    assert M.train_fraud_model(rows, scratch_dir, trees=2)
+    shares = [r["count"] for r in given[0].select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(shares) == 2000 and max(shares) <= 100
